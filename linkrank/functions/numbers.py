@@ -19,17 +19,17 @@ def parse_decimal(text) -> Column:
     ``NaN``, infinities, comma decimals, empty and other text give NULL.
     """
     c = as_col(text)
-    v = F.try_cast(c, "double")
+    v = c.try_cast("double")
     return F.when(c.rlike(DECIMAL_REGEX) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
 def parse_int32(text) -> Column:
     """A 32-bit signed decimal integer, else NULL (spaces and fractions fail)."""
     c = as_col(text)
-    return F.when(c.rlike(INTEGER_REGEX), F.try_cast(c, "int"))
+    return F.when(c.rlike(INTEGER_REGEX), c.try_cast("int"))
 
 
 def parse_int64(text) -> Column:
     """A 64-bit signed decimal integer, else NULL."""
     c = as_col(text)
-    return F.when(c.rlike(INTEGER_REGEX), F.try_cast(c, "bigint"))
+    return F.when(c.rlike(INTEGER_REGEX), c.try_cast("bigint"))

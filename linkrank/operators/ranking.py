@@ -23,7 +23,7 @@ one step.
 
 Several runs (different cutoffs, iteration counts or modes) share one loop:
 ``run`` is part of every key, and a run whose iteration count is reached
-keeps its ranks while the others go on.
+leaves the loop with its ranks while the others go on.
 """
 
 from __future__ import annotations
@@ -39,6 +39,9 @@ from linkrank.session import checkpoint_dir, shuffle_partitions
 DAMPING = 0.85
 TELEPORT = 0.15
 PHANTOM_TITLE = ""
+# Steps computed per job between checkpoints of the ranks.  Each step's
+# ranks feed only the next one, so a chain of steps recomputes nothing.
+CHECKPOINT_EVERY = 3
 
 
 def _map_literal(values: Mapping[int, object]) -> F.Column:
@@ -103,20 +106,11 @@ def damp(inflow_col) -> F.Column:
     return F.lit(TELEPORT) + F.lit(DAMPING) * F.coalesce(inflow_col, F.lit(0.0))
 
 
-def step(edges: DataFrame, vertices: DataFrame, ranks: DataFrame,
-         active: F.Column | None = None) -> DataFrame:
-    """One iteration: ``run, title, rank`` for every vertex.
-
-    Runs for which ``active`` is false keep the ranks they have.
-    """
-    received = inflow(edges, ranks if active is None else ranks.where(active))
+def step(edges: DataFrame, vertices: DataFrame, ranks: DataFrame) -> DataFrame:
+    """One iteration: ``run, title, rank`` for every vertex of the runs in ``vertices``."""
+    received = inflow(edges, ranks)
     new = vertices.join(received.hint("shuffle_hash"), ["run", "title"], "left")
-    if active is None:
-        return new.select("run", "title", damp(F.col("inflow")).alias("rank"))
-    old = ranks.withColumnRenamed("rank", "old_rank")
-    return new.join(old, ["run", "title"], "left").select(
-        "run", "title",
-        F.when(active, damp(F.col("inflow"))).otherwise(F.col("old_rank")).alias("rank"))
+    return new.select("run", "title", damp(F.col("inflow")).alias("rank"))
 
 
 def keep(ranks: DataFrame) -> DataFrame:
@@ -137,12 +131,17 @@ def release(*frames: DataFrame) -> None:
 
 def pagerank_runs(graph: DataFrame, iterations: Mapping[int, int],
                   phantom: Mapping[int, bool] | None = None,
-                  on_step=None) -> DataFrame:
+                  on_step=None, keep_steps=(),
+                  checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
     """Run PageRank for every ``run`` of ``graph(run, title, links)``.
 
     ``iterations`` maps each run to its step count (at least 1);
-    ``phantom`` selects literal mode per run.  ``on_step(k, ranks)`` is
-    called after each checkpointed step.  Returns ``run, title, rank``.
+    ``phantom`` selects literal mode per run.  A run leaves the loop after
+    its last step.  Ranks are checkpointed every ``checkpoint_every`` steps,
+    after each run's last step and at every step in ``keep_steps``;
+    ``on_step(k, ranks)`` sees those checkpointed ranks of the runs still
+    going.  Returns ``run, title, rank``: every run's ranks after its own
+    last step.
     """
     if not iterations:
         raise ValueError("no runs given")
@@ -152,15 +151,30 @@ def pagerank_runs(graph: DataFrame, iterations: Mapping[int, int],
     graph = graph.persist(StorageLevel.MEMORY_AND_DISK)
     edges, vertices = prepare_runs(graph, phantom)
     ranks = initial_ranks(graph)
-    uniform = len(set(iterations.values())) == 1
-    iter_map = _map_literal(iterations)
-    for k in range(1, max(iterations.values()) + 1):
-        active = None if uniform else (F.element_at(iter_map, F.col("run")) >= F.lit(k))
-        ranks = keep(step(edges, vertices, ranks, active))
+    finished: list[DataFrame] = []
+    last = max(iterations.values())
+    ends = set(iterations.values()) | set(keep_steps)
+    for k in range(1, last + 1):
+        going = sorted(r for r, n in iterations.items() if n >= k)
+        if len(going) < len(iterations):
+            in_run = F.col("run").isin(going)
+            ranks = step(edges, vertices.where(in_run), ranks.where(in_run))
+        else:
+            ranks = step(edges, vertices, ranks)
+        if k % checkpoint_every != 0 and k not in ends:
+            continue
+        ranks = keep(ranks)
         if on_step is not None:
             on_step(k, ranks)
+        done = [r for r in going if iterations[r] == k]
+        if done:
+            finished.append(ranks if len(done) == len(going)
+                            else ranks.where(F.col("run").isin(done)))
     release(edges, vertices, graph)
-    return ranks
+    out = finished[0]
+    for df in finished[1:]:
+        out = out.unionByName(df)
+    return out
 
 
 def with_run(graph: DataFrame, run: int = 0) -> DataFrame:

@@ -239,3 +239,224 @@ def rank_change_between_cutoffs(spark, folder):
         F.max(F.when(F.col("run") == 1, F.col("rank"))).alias("rank_b"))
     return side.select("title", "rank_a", "rank_b",
                        (F.col("rank_b") - F.col("rank_a")).alias("delta"))
+
+
+# -- raw dump ----------------------------------------------------------------
+
+def _dump(spark, folder) -> DataFrame:
+    return read_table(spark, folder, "dump_lines")
+
+
+def filter_tagged_lines(spark, folder):
+    """Dump lines tagged ``REVISION`` or ``MAIN``."""
+    return dump_src.tagged_lines(_dump(spark, folder)).select("line_id", "tag", "line")
+
+
+def count_dump_lines(spark, folder):
+    """Lines per dump file, plus a NULL-file row with the total."""
+    return _dump(spark, folder).rollup("source_file").agg(F.count("*").alias("n_lines"))
+
+
+def tokenize_whitespace(spark, folder):
+    """Each dump line's non-empty ASCII white-space tokens."""
+    return _dump(spark, folder).select("line_id", whitespace_tokens(F.col("line")).alias("tokens"))
+
+
+def scan_revision_records(spark, folder):
+    """Dump records: header line and first ``MAIN`` line."""
+    return dump_src.revision_records(_dump(spark, folder))
+
+
+def parse_revision_dump(spark, folder):
+    """Typed revisions from the dump."""
+    return dump_src.parse_revision_dump(_dump(spark, folder))
+
+
+def dump_quarantine(spark, folder):
+    """Dump records the rank job cannot use, with a reason; their text is written aside."""
+    from linkrank.plans.quarantine import quarantine_dump
+    from linkrank.session import scratch_path
+
+    return quarantine_dump(spark, _dump(spark, folder), scratch_path(spark, "quarantine"))
+
+
+def link_snapshot_job(spark, folder):
+    """Initial rank state from the dump, written as state text."""
+    from linkrank.plans.jobs import snapshot_job
+    from linkrank.session import scratch_path
+
+    return snapshot_job(spark, _dump(spark, folder), scratch_path(spark, "snapshot"),
+                        "2007-01-01T00:00:00Z")
+
+
+def pagerank_from_dump(spark, folder):
+    """The main program on the dump: ten iterations at the cutoff, ranks written as text."""
+    from linkrank.plans.jobs import rank_dump
+    from linkrank.session import scratch_path
+
+    return rank_dump(spark, _dump(spark, folder), scratch_path(spark, "ranks"),
+                     ITERATIONS, "2007-01-01T00:00:00Z")
+
+
+def pagerank_from_dump_literal(spark, folder):
+    """The main program on the dump with the original job's literal semantics."""
+    from linkrank.plans.jobs import rank_dump
+    from linkrank.session import scratch_path
+
+    return rank_dump(spark, _dump(spark, folder), scratch_path(spark, "ranks-literal"),
+                     ITERATIONS, "2007-01-01T00:00:00Z", mode="literal")
+
+
+# -- saved rank state -------------------------------------------------------
+
+def _state_lines(spark, folder) -> DataFrame:
+    return read_table(spark, folder, "rank_state_lines")
+
+
+def scan_rank_state(spark, folder):
+    """Saved state lines as typed rows; unreadable lines are also written aside."""
+    from linkrank.session import scratch_path
+
+    parsed = state_src.parse_state_lines(_state_lines(spark, folder)).select(
+        "line_id", "title", "links", "rank", "valid", "line").checkpoint()
+    parsed.where(~F.col("valid")).select("line_id", "line").write.parquet(
+        scratch_path(spark, "state-quarantine"))
+    return parsed.drop("line")
+
+
+def parse_rank_values(spark, folder):
+    """The numeric rank of every readable state line."""
+    return state_src.rank_values(_state_lines(spark, folder))
+
+
+def rank_iteration_job(spark, folder):
+    """One rank step over the saved state, written as new state text."""
+    from linkrank.plans.jobs import iterate_state_job
+    from linkrank.session import scratch_path
+
+    state, _skipped = iterate_state_job(spark, _state_lines(spark, folder),
+                                        scratch_path(spark, "state"))
+    return state
+
+
+def pagerank_resume(spark, folder):
+    """Three more steps from the saved state, persisting state after each."""
+    from linkrank.plans.jobs import resume_job
+    from linkrank.session import scratch_path
+
+    return resume_job(spark, _state_lines(spark, folder), 3, scratch_path(spark, "resume"))
+
+
+def sink_rank_state(spark, folder):
+    """Initial state rendered (and written) as state text."""
+    from linkrank.session import scratch_path
+
+    lines = state_src.state_lines(init_ranks(spark, folder)).checkpoint()
+    lines.select("line").write.mode("errorifexists").text(scratch_path(spark, "state-text"))
+    return lines
+
+
+def sink_ranks(spark, folder):
+    """Final ranks rendered (and written) as rank text."""
+    from linkrank.session import scratch_path
+
+    lines = state_src.ranks_lines(pagerank_as_of(spark, folder)).checkpoint()
+    lines.select("line").write.mode("errorifexists").text(scratch_path(spark, "ranks-text"))
+    return lines
+
+
+# -- requests and table upkeep ----------------------------------------------
+
+def validate_run_requests(spark, folder):
+    """Every run request's checked arguments and verdict."""
+    from linkrank.plans.requests import validate_requests
+
+    return validate_requests(read_table(spark, folder, "run_requests"))
+
+
+def run_requested_ranks(spark, folder):
+    """Ranks for every accepted run request, each written to its output folder."""
+    from linkrank.plans.requests import requested_ranks
+    from linkrank.session import scratch_path
+
+    revs = revisions(spark, folder).select("rev_id", "title", "ts_ms", "links")
+    ranks, _status = requested_ranks(spark, revs, read_table(spark, folder, "run_requests"),
+                                     scratch_path(spark, "requests"))
+    return ranks
+
+
+def dedup_revision_feed(spark, folder):
+    """The feed without redeliveries, written as a table."""
+    from linkrank.session import scratch_path
+
+    path = scratch_path(spark, "feed")
+    dedup_feed(read_table(spark, folder, "revisions")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def snapshot_upsert(spark, folder):
+    """Current revision per page after merging the feed's daily batches in order."""
+    from linkrank.functions.timestamps import utc_day
+    from linkrank.plans.upsert import upsert_feed
+    from linkrank.session import scratch_path
+
+    feed = revisions(spark, folder).withColumn(
+        "batch", utc_day(F.unix_millis(F.col("ingested_at"))).cast("string"))
+    # Each merge takes a year of daily batches; any grouping gives the same table.
+    table = upsert_feed(spark, feed, scratch_path(spark, "snapshot-table"), "batch",
+                        batches_per_merge=366)
+    return table.select("title", "rev_id", "ts_ms", "links")
+
+
+# -- words ----------------------------------------------------------------------
+
+def _corpus(spark, folder) -> DataFrame:
+    return read_table(spark, folder, "corpus_lines")
+
+
+def word_count_job(spark, folder):
+    """Word counts of the corpus, written as ``(word,count)`` lines."""
+    from linkrank.plans.jobs import word_count_job as job
+    from linkrank.session import scratch_path
+
+    return job(spark, _corpus(spark, folder), scratch_path(spark, "word-counts"))
+
+
+def tokenize_words(spark, folder):
+    """Every space-separated token with its line and position."""
+    return words.tokenize(_corpus(spark, folder))
+
+
+def word_count_per_file(spark, folder):
+    """Word counts within each source file."""
+    return words.word_count_by(_corpus(spark, folder), "source_file")
+
+
+def top_words(spark, folder):
+    """The hundred most frequent words."""
+    return words.top_words(words.word_count(_corpus(spark, folder)), 100)
+
+
+def distinct_word_count(spark, folder):
+    """Lines, tokens and distinct words of the corpus."""
+    return words.corpus_summary(_corpus(spark, folder))
+
+
+def sink_word_counts(spark, folder):
+    """Word counts rendered (and written) as ``(word,count)`` lines."""
+    from linkrank.sources.word_counts import count_lines
+    from linkrank.session import scratch_path
+
+    lines = count_lines(words.word_count(_corpus(spark, folder))).checkpoint()
+    lines.write.mode("errorifexists").text(scratch_path(spark, "count-text"))
+    return lines
+
+
+def approx_distinct_words(spark, folder):
+    """Estimated number of distinct words."""
+    return words.approx_distinct_words(_corpus(spark, folder))
+
+
+def approx_top_words(spark, folder):
+    """Frequent words estimated in one pass."""
+    return words.approx_top_words(_corpus(spark, folder))

@@ -19,10 +19,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
     LF, CRLF and a lone CR end a line and are not part of it; nothing after
     the last terminator forms an extra empty line.  ``line_no`` is 1-based
-    within each file.  ``source_file`` is the file name.
+    within each file.  ``source_file`` is the file name, or the
+    ``source_file=<name>`` folder a file was written under.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("source_file"),
+    text = spark.read.text(path)
+    # Folders written per file by ``write_files_by_name`` carry the name as a
+    # partition column; otherwise the file's own name is used.
+    name = F.col("source_file") if "source_file" in text.columns else F.col("_metadata.file_name")
+    raw = text.select(
+        name.alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("seq"),
         F.col("value").alias("line"),
