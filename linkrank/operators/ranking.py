@@ -65,13 +65,16 @@ def prepare_runs(graph: DataFrame, phantom: Mapping[int, bool]) -> tuple[DataFra
     g = graph.select("run", "title", "links", F.size("links").alias("deg"))
     link_edges = g.select("run", F.col("title").alias("src"), F.explode("links").alias("dst"),
                           "deg")
-    titles = (g.select("run", "title")
-              .unionByName(link_edges.select("run", F.col("dst").alias("title")))
-              .unionByName(g.select("run").distinct().where(is_phantom)
-                           .select("run", F.lit(PHANTOM_TITLE).alias("title")))
-              .distinct())
-    vertices = (titles.join(g.select("run", "title", "deg"), ["run", "title"], "left")
-                .select("run", "title", F.coalesce("deg", F.lit(0)).alias("deg"))
+    # Pages keep their out-degree, link targets count 0; the max per title
+    # is aggregated partially before the shuffle, so a heavily linked
+    # target costs one row per map task.
+    candidates = (g.select("run", "title", "deg")
+                  .unionByName(link_edges.select("run", F.col("dst").alias("title"),
+                                                 F.lit(0).alias("deg")))
+                  .unionByName(g.select("run").distinct().where(is_phantom)
+                               .select("run", F.lit(PHANTOM_TITLE).alias("title"),
+                                       F.lit(0).alias("deg"))))
+    vertices = (candidates.groupBy("run", "title").agg(F.max("deg").alias("deg"))
                 .repartition(parts, "run", "title")
                 .persist(StorageLevel.MEMORY_AND_DISK))
     lit_deg = F.col("deg") + F.when(is_phantom, 1).otherwise(0)
@@ -82,6 +85,8 @@ def prepare_runs(graph: DataFrame, phantom: Mapping[int, bool]) -> tuple[DataFra
     edges = (weighted.unionByName(phantom_edges)
              .repartition(parts, "run", "src")
              .persist(StorageLevel.MEMORY_AND_DISK))
+    # Materialise now: a cached plan reports its partitioning only once it
+    # has run, and the steps rely on it to leave the edges in place.
     vertices.count()
     edges.count()
     return edges, vertices
