@@ -3,9 +3,9 @@
 A window partitioned by page alone would hand a page with a third of all
 revisions to one task.  Rows are instead windowed by ``(key, bucket)``,
 where the bucket is a slice of the ordering (for edit times, an hour).
-The first and last row of each bucket go to a small table with one row per
-bucket, whose own window links each bucket to its neighbours; that carry
-fills in the neighbour for rows at a bucket's edge.
+Only the first and last row of each bucket can have a neighbour in another
+bucket; those few rows get a second window per key, ordered across
+buckets, and are put back with the interior rows by a union.
 """
 
 from __future__ import annotations
@@ -28,21 +28,19 @@ def with_neighbours(df: DataFrame, key: str, order_cols: Sequence[str],
     row = F.struct(*[F.col(c) for c in fields])
     b = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
-    if prev:
-        b = b.withColumn("_prev_in", F.lag(row).over(w))
-    if nxt:
-        b = b.withColumn("_next_in", F.lead(row).over(w))
-    ends = b.groupBy(key, "_bucket").agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
-    wb = Window.partitionBy(key).orderBy("_bucket")
-    carry_cols = [key, "_bucket"]
-    if prev:
-        carry_cols.append(F.lag("_last").over(wb).alias("_prev_carry"))
-    if nxt:
-        carry_cols.append(F.lead("_first").over(wb).alias("_next_carry"))
-    carry = ends.select(*carry_cols)
-    out = b.join(carry, [key, "_bucket"])
-    if prev:
-        out = out.withColumn("prev", F.coalesce("_prev_in", "_prev_carry"))
-    if nxt:
-        out = out.withColumn("next", F.coalesce("_next_in", "_next_carry"))
-    return out.drop("_bucket", "_prev_in", "_next_in", "_prev_carry", "_next_carry")
+    b = (b.withColumn("_prev_in", F.lag(row).over(w))
+          .withColumn("_next_in", F.lead(row).over(w)))
+    at_edge = F.col("_prev_in").isNull() | F.col("_next_in").isNull()
+    across = Window.partitionBy(key).orderBy("_bucket", *order_cols)
+    edge = (b.where(at_edge)
+             .withColumn("prev", F.coalesce("_prev_in", F.lag(row).over(across)))
+             .withColumn("next", F.coalesce("_next_in", F.lead(row).over(across))))
+    interior = (b.where(~at_edge)
+                .withColumn("prev", F.col("_prev_in"))
+                .withColumn("next", F.col("_next_in")))
+    out = interior.unionByName(edge).drop("_bucket", "_prev_in", "_next_in")
+    if not prev:
+        out = out.drop("prev")
+    if not nxt:
+        out = out.drop("next")
+    return out

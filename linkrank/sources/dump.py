@@ -57,15 +57,17 @@ def tagged_lines(lines: DataFrame) -> DataFrame:
 def assign_records(tagged: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Add ``record_no``: the line number of the header a tagged line belongs to.
 
-    Lines before a file's first header get NULL.
+    Lines before a file's first header get NULL.  The per-block carry is
+    derived from the windowed rows themselves, so both branches share one
+    shuffle of the lines.
     """
     header_no = F.when(F.col("tag") == "REVISION", F.col("line_no"))
     blocked = tagged.withColumn("block", F.floor(F.col("line_no") / F.lit(block_lines)))
     in_block = Window.partitionBy("source_file", "block").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = blocked.withColumn("local_header", F.max(header_no).over(in_block))
-    last_per_block = blocked.groupBy("source_file", "block").agg(
-        F.max(header_no).alias("last_header"))
+    last_per_block = local.groupBy("source_file", "block").agg(
+        F.max("local_header").alias("last_header"))
     earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1)
     carry = last_per_block.select(
@@ -83,11 +85,11 @@ def revision_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
     none.  Records written twice give two rows.  With ``with_main_count``
     the number of ``MAIN`` lines is added as ``n_main``.
     """
-    tagged = assign_records(tagged_lines(lines.select("source_file", "line_no", "line")),
-                            block_lines)
+    tagged = tagged_lines(lines.select("source_file", "line_no", "line"))
     headers = tagged.where(F.col("tag") == "REVISION").select(
         "source_file", "line_no", F.col("line").alias("header"))
-    mains = (tagged.where((F.col("tag") == "MAIN") & F.col("record_no").isNotNull())
+    assigned = assign_records(tagged, block_lines)
+    mains = (assigned.where((F.col("tag") == "MAIN") & F.col("record_no").isNotNull())
              .groupBy("source_file", F.col("record_no").alias("line_no"))
              .agg(F.min(F.struct("line_no", "line")).alias("first_main"),
                   F.count("*").alias("n_main")))
