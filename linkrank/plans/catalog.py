@@ -11,17 +11,25 @@ is 10.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.functions.timestamps import format_iso_utc, parse_iso_ms
-from linkrank.functions.tokens import whitespace_tokens
 from linkrank.functions.links import exact_links, substring_links
+from linkrank.functions.timestamps import format_iso_utc, parse_iso_ms, utc_day
+from linkrank.functions.tokens import whitespace_tokens
 from linkrank.operators import activity, graph, ranking, snapshot, words
 from linkrank.operators.feed import before_cutoff, dedup_feed, with_ts_ms
+from linkrank.plans import jobs
+from linkrank.plans.quarantine import quarantine_dump
+from linkrank.plans.requests import requested_ranks, validate_requests
+from linkrank.plans.upsert import upsert_feed
+from linkrank.session import scratch_path
 from linkrank.sources import dump as dump_src
 from linkrank.sources import rank_state as state_src
 from linkrank.sources.tables import read_table
+from linkrank.sources.word_counts import count_lines
 
 # 2007-01-01T00:00:00Z in epoch milliseconds.
 CUTOFF_MS = 1167609600000
@@ -223,7 +231,6 @@ def _ranks_at(spark, folder, cutoffs, iterations=ITERATIONS):
 def rank_history_yearly(spark, folder):
     """Each page's rank on 1 January of every year from 2002 to 2008."""
     years = list(range(2002, 2009))
-    from datetime import datetime, timezone
     cutoffs = [int(datetime(y, 1, 1, tzinfo=timezone.utc).timestamp() * 1000) for y in years]
     ranks, cuts = _ranks_at(spark, folder, cutoffs)
     year_of = F.element_at(F.array(*[F.lit(y) for y in years]), F.col("run") + 1)
@@ -274,36 +281,24 @@ def parse_revision_dump(spark, folder):
 
 def dump_quarantine(spark, folder):
     """Dump records the rank job cannot use, with a reason; their text is written aside."""
-    from linkrank.plans.quarantine import quarantine_dump
-    from linkrank.session import scratch_path
-
     return quarantine_dump(spark, _dump(spark, folder), scratch_path(spark, "quarantine"))
 
 
 def link_snapshot_job(spark, folder):
     """Initial rank state from the dump, written as state text."""
-    from linkrank.plans.jobs import snapshot_job
-    from linkrank.session import scratch_path
-
-    return snapshot_job(spark, _dump(spark, folder), scratch_path(spark, "snapshot"),
+    return jobs.snapshot_job(spark, _dump(spark, folder), scratch_path(spark, "snapshot"),
                         "2007-01-01T00:00:00Z")
 
 
 def pagerank_from_dump(spark, folder):
     """The main program on the dump: ten iterations at the cutoff, ranks written as text."""
-    from linkrank.plans.jobs import rank_dump
-    from linkrank.session import scratch_path
-
-    return rank_dump(spark, _dump(spark, folder), scratch_path(spark, "ranks"),
+    return jobs.rank_dump(spark, _dump(spark, folder), scratch_path(spark, "ranks"),
                      ITERATIONS, "2007-01-01T00:00:00Z")
 
 
 def pagerank_from_dump_literal(spark, folder):
     """The main program on the dump with the original job's literal semantics."""
-    from linkrank.plans.jobs import rank_dump
-    from linkrank.session import scratch_path
-
-    return rank_dump(spark, _dump(spark, folder), scratch_path(spark, "ranks-literal"),
+    return jobs.rank_dump(spark, _dump(spark, folder), scratch_path(spark, "ranks-literal"),
                      ITERATIONS, "2007-01-01T00:00:00Z", mode="literal")
 
 
@@ -315,8 +310,6 @@ def _state_lines(spark, folder) -> DataFrame:
 
 def scan_rank_state(spark, folder):
     """Saved state lines as typed rows; unreadable lines are also written aside."""
-    from linkrank.session import scratch_path
-
     parsed = state_src.parse_state_lines(_state_lines(spark, folder)).select(
         "line_id", "title", "links", "rank", "valid", "line").checkpoint()
     parsed.where(~F.col("valid")).select("line_id", "line").write.parquet(
@@ -331,26 +324,18 @@ def parse_rank_values(spark, folder):
 
 def rank_iteration_job(spark, folder):
     """One rank step over the saved state, written as new state text."""
-    from linkrank.plans.jobs import iterate_state_job
-    from linkrank.session import scratch_path
-
-    state, _skipped = iterate_state_job(spark, _state_lines(spark, folder),
+    state, _skipped = jobs.iterate_state_job(spark, _state_lines(spark, folder),
                                         scratch_path(spark, "state"))
     return state
 
 
 def pagerank_resume(spark, folder):
     """Three more steps from the saved state, persisting state after each."""
-    from linkrank.plans.jobs import resume_job
-    from linkrank.session import scratch_path
-
-    return resume_job(spark, _state_lines(spark, folder), 3, scratch_path(spark, "resume"))
+    return jobs.resume_job(spark, _state_lines(spark, folder), 3, scratch_path(spark, "resume"))
 
 
 def sink_rank_state(spark, folder):
     """Initial state rendered (and written) as state text."""
-    from linkrank.session import scratch_path
-
     lines = state_src.state_lines(init_ranks(spark, folder)).checkpoint()
     lines.select("line").write.mode("errorifexists").text(scratch_path(spark, "state-text"))
     return lines
@@ -358,8 +343,6 @@ def sink_rank_state(spark, folder):
 
 def sink_ranks(spark, folder):
     """Final ranks rendered (and written) as rank text."""
-    from linkrank.session import scratch_path
-
     lines = state_src.ranks_lines(pagerank_as_of(spark, folder)).checkpoint()
     lines.select("line").write.mode("errorifexists").text(scratch_path(spark, "ranks-text"))
     return lines
@@ -369,16 +352,11 @@ def sink_ranks(spark, folder):
 
 def validate_run_requests(spark, folder):
     """Every run request's checked arguments and verdict."""
-    from linkrank.plans.requests import validate_requests
-
     return validate_requests(read_table(spark, folder, "run_requests"))
 
 
 def run_requested_ranks(spark, folder):
     """Ranks for every accepted run request, each written to its output folder."""
-    from linkrank.plans.requests import requested_ranks
-    from linkrank.session import scratch_path
-
     revs = revisions(spark, folder).select("rev_id", "title", "ts_ms", "links")
     ranks, _status = requested_ranks(spark, revs, read_table(spark, folder, "run_requests"),
                                      scratch_path(spark, "requests"))
@@ -387,8 +365,6 @@ def run_requested_ranks(spark, folder):
 
 def dedup_revision_feed(spark, folder):
     """The feed without redeliveries, written as a table."""
-    from linkrank.session import scratch_path
-
     path = scratch_path(spark, "feed")
     dedup_feed(read_table(spark, folder, "revisions")).write.parquet(path)
     return spark.read.parquet(path)
@@ -396,10 +372,6 @@ def dedup_revision_feed(spark, folder):
 
 def snapshot_upsert(spark, folder):
     """Current revision per page after merging the feed's daily batches in order."""
-    from linkrank.functions.timestamps import utc_day
-    from linkrank.plans.upsert import upsert_feed
-    from linkrank.session import scratch_path
-
     feed = revisions(spark, folder).withColumn(
         "batch", utc_day(F.unix_millis(F.col("ingested_at"))).cast("string"))
     # Each merge takes a year of daily batches; any grouping gives the same table.
@@ -416,10 +388,7 @@ def _corpus(spark, folder) -> DataFrame:
 
 def word_count_job(spark, folder):
     """Word counts of the corpus, written as ``(word,count)`` lines."""
-    from linkrank.plans.jobs import word_count_job as job
-    from linkrank.session import scratch_path
-
-    return job(spark, _corpus(spark, folder), scratch_path(spark, "word-counts"))
+    return jobs.word_count_job(spark, _corpus(spark, folder), scratch_path(spark, "word-counts"))
 
 
 def tokenize_words(spark, folder):
@@ -444,9 +413,6 @@ def distinct_word_count(spark, folder):
 
 def sink_word_counts(spark, folder):
     """Word counts rendered (and written) as ``(word,count)`` lines."""
-    from linkrank.sources.word_counts import count_lines
-    from linkrank.session import scratch_path
-
     lines = count_lines(words.word_count(_corpus(spark, folder))).checkpoint()
     lines.write.mode("errorifexists").text(scratch_path(spark, "count-text"))
     return lines
