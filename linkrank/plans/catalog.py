@@ -29,7 +29,7 @@ from linkrank.session import scratch_path
 from linkrank.sources import dump as dump_src
 from linkrank.sources import rank_state as state_src
 from linkrank.sources.tables import read_table
-from linkrank.sources.word_counts import count_lines
+from linkrank.sources.word_counts import count_lines as word_count_lines
 
 # 2007-01-01T00:00:00Z in epoch milliseconds.
 CUTOFF_MS = 1167609600000
@@ -413,7 +413,7 @@ def distinct_word_count(spark, folder):
 
 def sink_word_counts(spark, folder):
     """Word counts rendered (and written) as ``(word,count)`` lines."""
-    lines = count_lines(words.word_count(_corpus(spark, folder))).checkpoint()
+    lines = word_count_lines(words.word_count(_corpus(spark, folder))).checkpoint()
     lines.write.mode("errorifexists").text(scratch_path(spark, "count-text"))
     return lines
 
@@ -426,3 +426,88 @@ def approx_distinct_words(spark, folder):
 def approx_top_words(spark, folder):
     """Frequent words estimated in one pass."""
     return words.approx_top_words(_corpus(spark, folder))
+
+
+# -- single operators over the tables -----------------------------------------
+#
+# Each building block of the jobs above, run on its own over whole tables.
+
+def project_revision_header(spark, folder):
+    """Revision id, title and edit-time text taken by position from each dump header."""
+    recs = dump_src.header_fields(dump_src.revision_records(_dump(spark, folder)))
+    return recs.select("source_file", "line_no", "rev_id", "title", "ts_text")
+
+
+def extract_outlinks(spark, folder):
+    """The out-links of each dump record's first ``MAIN`` line, in order."""
+    recs = dump_src.revision_records(_dump(spark, folder)).where(F.col("main").isNotNull())
+    return recs.select("source_file", "line_no", dump_src.main_links(F.col("main")).alias("links"))
+
+
+def filter_valid_timestamp(spark, folder):
+    """Feed rows whose edit time parses to a positive instant."""
+    revs = revisions(spark, folder)
+    return revs.where(F.col("ts_ms") > 0).select("rev_id", "title", "ts_ms", "links")
+
+
+def filter_before_cutoff(spark, folder):
+    """Valid-time feed rows strictly before the cutoff."""
+    valid = filter_valid_timestamp(spark, folder)
+    return valid.where(F.col("ts_ms") < F.lit(CUTOFF_MS))
+
+
+def drop_self_links(spark, folder):
+    """Every revision's links without the page's own title (repeats kept)."""
+    revs = read_table(spark, folder, "revisions").where(F.col("links").isNotNull())
+    return revs.select("rev_id", "title", F.array_remove("links", F.col("title")).alias("links"))
+
+
+def dedup_links(spark, folder):
+    """Every revision's links without self-links, first occurrence of each kept."""
+    revs = read_table(spark, folder, "revisions").where(F.col("links").isNotNull())
+    return revs.select("rev_id", "title", exact_links("links", "title").alias("links"))
+
+
+def dedup_links_substring(spark, folder):
+    """Every revision's links under the substring rule."""
+    revs = revisions(spark, folder).where(F.col("links").isNotNull())
+    return revs.select("rev_id", "title", "ts_ms",
+                       substring_links("links", "title", "ts_ms").alias("links"))
+
+
+def latest_revision(spark, folder):
+    """Each page's latest revision over the whole history."""
+    revs = revisions(spark, folder).select("rev_id", "title", "ts_ms", "links")
+    return snapshot.latest_revision(revs).select("title", "rev_id", "ts_ms", "links")
+
+
+def sum_contributions(spark, folder):
+    """Total share each page receives in one step from rank 1 at the cutoff."""
+    return ranking.contributions(_graph(spark, folder)).select("title", "inflow")
+
+
+def apply_damping(spark, folder):
+    """Received shares turned into the new rank, for every vertex at the cutoff."""
+    return reattach_adjacency(spark, folder).select("title", "inflow", "rank")
+
+
+def out_degree(spark, folder):
+    """Cleaned out-degree of each current page at the cutoff."""
+    return out_degree_as_of(spark, folder).select("title", "out_degree")
+
+
+def word_count(spark, folder):
+    """Occurrences of every space-separated token of the corpus."""
+    return words.word_count(_corpus(spark, folder))
+
+
+def count_lines(spark, folder):
+    """Number of corpus lines and dump lines."""
+    corpus = _corpus(spark, folder).select(F.lit("corpus_lines").alias("source"))
+    dump_rows = _dump(spark, folder).select(F.lit("dump_lines").alias("source"))
+    return corpus.unionByName(dump_rows).groupBy("source").agg(F.count("*").alias("n_lines"))
+
+
+def pagerank(spark, folder):
+    """Ten rank steps from the snapshot at the cutoff."""
+    return pagerank_as_of(spark, folder)
