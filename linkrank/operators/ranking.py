@@ -191,6 +191,10 @@ def pagerank(graph: DataFrame, iterations: int, phantom_link: bool = False) -> D
     """PageRank of one graph ``(title, links)``: ``title, rank`` for every vertex."""
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
+    if iterations == 1 and not phantom_link:
+        # One step from rank 1 is the share sum joined back to every vertex;
+        # nothing needs caching or checkpointing.
+        return reattach(graph, contributions(graph)).select("title", "rank")
     ranks = pagerank_runs(with_run(graph), {0: iterations}, {0: phantom_link})
     return ranks.select("title", "rank")
 
