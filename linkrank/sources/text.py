@@ -2,10 +2,12 @@
 
 Spark's text reader splits files into blocks and reads them in parallel,
 but it gives no line numbers.  Records that span several lines (revision
-dumps) need each file's line order, so ``read_text_lines`` recovers it:
-inside one split the rows keep their order, and the line count of every
-earlier split of the same file gives the offset.  Only one small row per
-split travels to the window that accumulates the offsets.
+dumps) need each file's line order, so ``read_text_lines`` recovers it
+without moving the text: inside one split the rows keep their order and get
+consecutive ids, and a small table with one row per split holds each
+split's first id and the line count of all earlier splits of its file.
+That table is broadcast when its row count is small, so the lines are never
+shuffled.
 """
 
 from __future__ import annotations
@@ -13,6 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Largest number of input splits whose offset table is broadcast (a few
+# hundred bytes per split); more splits fall back to a shuffled join.
+MAX_BROADCAST_SPLITS = 1_000_000
+
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``(source_file, line_no, line)``.
@@ -32,18 +38,21 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("seq"),
         F.col("value").alias("line"),
     )
-    # The ids are assigned right after the scan, so within a split they
-    # follow the file order; a re-read of the split draws the same ids.
-    per_split = raw.groupBy("source_file", "split_start").agg(F.count("*").alias("n"))
+    # The ids are assigned right after the scan: within a split they are
+    # consecutive and follow the file order, and a re-read draws the same ids.
+    per_split = raw.groupBy("source_file", "split_start").agg(
+        F.count("*").alias("n"), F.min("seq").alias("first_seq"))
     earlier = Window.partitionBy("source_file").orderBy("split_start").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_split.select(
-        "source_file", "split_start",
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("source_file", "split_start").orderBy("seq")
-    return (raw.join(offsets, ["source_file", "split_start"])
+        "source_file", "split_start", "first_seq",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")).checkpoint()
+    small = offsets.count() <= MAX_BROADCAST_SPLITS
+    side = F.broadcast(offsets) if small else offsets
+    return (raw.join(side, ["source_file", "split_start"])
             .select("source_file",
-                    (F.col("offset") + F.row_number().over(within)).cast("bigint").alias("line_no"),
+                    (F.col("offset") + F.col("seq") - F.col("first_seq") + 1)
+                    .cast("bigint").alias("line_no"),
                     "line"))
 
 

@@ -55,3 +55,14 @@ def test_step_moves_only_ranks_and_shares(spark, data_root):
     assert len(exchanges) == 2, "\n".join(lines)
     assert any("src" in ln for ln in exchanges) and any("dst" in ln for ln in exchanges)
     ranking.release(edges, vertices, g)
+
+
+def test_text_lines_are_not_shuffled(spark, scratch):
+    from linkrank.sources.text import read_text_lines
+
+    for i in range(3):
+        with open(f"{scratch}/f{i}.txt", "w") as f:
+            f.write("".join(f"line {j}\n" for j in range(50)))
+    lines = _outer_lines(plan_text(read_text_lines(spark, scratch)))
+    assert not [ln for ln in lines if "Exchange" in ln and "Broadcast" not in ln], "\n".join(lines)
+    assert any("BroadcastHashJoin" in ln for ln in lines)
