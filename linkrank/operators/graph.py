@@ -9,7 +9,7 @@ never self-joins, so they stay one shuffle even for heavily linked pages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.links import exact_links, substring_links
@@ -137,16 +137,20 @@ def link_intervals(revisions: DataFrame) -> DataFrame:
     empty = F.array().cast("array<string>")
     prev_set = F.coalesce(F.col("prev.link_set"), empty)
     next_set = F.coalesce(F.col("next.link_set"), empty)
-    starts = seq.select(F.col("title").alias("src"), "ts_ms",
+    starts = seq.select(F.col("title").alias("src"), "ts_ms", F.lit(0).alias("kind"),
+                        F.lit(None).cast("bigint").alias("to_ms"),
                         F.explode(F.array_except("link_set", prev_set)).alias("dst"))
-    ends = seq.select(F.col("title").alias("src"), "ts_ms",
+    ends = seq.select(F.col("title").alias("src"), "ts_ms", F.lit(1).alias("kind"),
                       F.col("next.ts_ms").alias("to_ms"),
                       F.explode(F.array_except("link_set", next_set)).alias("dst"))
-    w = Window.partitionBy("src", "dst").orderBy("ts_ms")
-    s = starts.withColumn("k", F.row_number().over(w)).select(
-        "src", "dst", "k", F.col("ts_ms").alias("from_ms"))
-    e = ends.withColumn("k", F.row_number().over(w)).select("src", "dst", "k", "to_ms")
-    return s.join(e, ["src", "dst", "k"]).select("src", "dst", "from_ms", "to_ms")
+    # Per (src, dst) the events alternate start, end, start, ...; a start
+    # and the end of the same run can share a revision, so starts sort first.
+    # The end of each run is therefore the event right after its start.
+    events = starts.unionByName(ends).withColumn("pair", F.struct("src", "dst"))
+    paired = with_neighbours(events, "pair", ["ts_ms", "kind"], ["to_ms"],
+                             _history_bucket(), prev=False, nxt=True)
+    return paired.where(F.col("kind") == 0).select(
+        "src", "dst", F.col("ts_ms").alias("from_ms"), F.col("next.to_ms").alias("to_ms"))
 
 
 def graph_stats(revisions: DataFrame, cutoff_ms: int) -> DataFrame:

@@ -8,7 +8,7 @@ partial aggregation, so very frequent words cost one row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.tokens import space_tokens
@@ -32,11 +32,24 @@ def word_count_by(lines: DataFrame, key: str) -> DataFrame:
     return words.groupBy(key, "word").agg(F.count("*").alias("n"))
 
 
+def top_k(df: DataFrame, score: str, name: str, k: int) -> DataFrame:
+    """``place, name, score`` of the ``k`` rows with the highest score, ties by name.
+
+    The top rows are found per partition and merged; the at most ``k``
+    winners are then numbered inside one sorted array, so no window runs
+    over unpartitioned data.
+    """
+    top = df.orderBy(F.desc(score), F.asc(name)).limit(k)
+    ranked = top.agg(F.sort_array(F.collect_list(
+        F.struct((-F.col(score)).alias("neg"), F.col(name).alias("key")))).alias("items"))
+    return ranked.select(F.posexplode("items").alias("i", "item")).select(
+        (F.col("i") + 1).cast("int").alias("place"),
+        F.col("item.key").alias(name), (-F.col("item.neg")).alias(score))
+
+
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words: ``place, word, n`` (ties by byte order)."""
-    top = counts.orderBy(F.desc("n"), F.asc("word")).limit(k)
-    w = Window.orderBy(F.desc("n"), F.asc("word"))
-    return top.select(F.row_number().over(w).cast("int").alias("place"), "word", "n")
+    return top_k(counts, "n", "word", k)
 
 
 def corpus_summary(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.links import exact_links, substring_links
@@ -194,10 +194,7 @@ def reattach_adjacency(spark, folder):
 
 def top_pages_as_of(spark, folder):
     """The hundred highest-ranked pages at the cutoff."""
-    ranks = pagerank_as_of(spark, folder)
-    top = ranks.orderBy(F.desc("rank"), F.asc("title")).limit(100)
-    w = Window.orderBy(F.desc("rank"), F.asc("title"))
-    return top.select(F.row_number().over(w).cast("int").alias("place"), "title", "rank")
+    return words.top_k(pagerank_as_of(spark, folder), "rank", "title", 100)
 
 
 def approx_rank_quantiles(spark, folder):
