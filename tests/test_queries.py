@@ -131,3 +131,13 @@ def test_requests(spark, sf001, scratch):
     assert got[2] == pytest.approx(want_lit, rel=1e-12)
     assert status[1] == "written" and status[4].startswith("failed")
     assert 3 not in status
+
+
+def test_state_files_round_trip(spark, scratch):
+    state = spark.createDataFrame([("A", ["B", "C"], 0.5), ("B", [], 1.25), ("", ["A"], 2.0)],
+                                  "title string, links array<string>, rank double")
+    rank_state.write_state(state, f"{scratch}/state")
+    back = sorted(tuple(r) for r in rank_state.read_state(spark, f"{scratch}/state").collect())
+    assert back == sorted(tuple(r) for r in state.collect())
+    with pytest.raises(Exception):
+        rank_state.write_state(state, f"{scratch}/state")
