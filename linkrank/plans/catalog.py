@@ -348,7 +348,7 @@ def sink_ranks(spark, folder):
 # -- requests and table upkeep ----------------------------------------------
 
 def validate_run_requests(spark, folder):
-    """Every run request's checked arguments and verdict."""
+    """Every run request's checked arguments and outcome."""
     return validate_requests(read_table(spark, folder, "run_requests"))
 
 

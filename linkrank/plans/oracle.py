@@ -15,7 +15,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def read_sql(name: str, folder: Path = SQL_DIR) -> str:
-    """The reference SQL of a query."""
+    """The DuckDB SQL of a query."""
     return (folder / f"{name}.sql").read_text()
 
 

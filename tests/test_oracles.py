@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals DuckDB's answer over the same tables."""
+"""Every query with DuckDB SQL equals DuckDB's answer over the same tables."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_duckdb_sql(spark, data_root, folder, name):
     data = os.path.join(data_root, folder)
     df = getattr(catalog, name)(spark, data)
     diff = compare(df, data, (SQL_DIR / f"{name}.sql").read_text())

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against exact answers and their laws."""
+"""Queries without DuckDB SQL, checked against exact answers and their laws."""
 
 from __future__ import annotations
 
