@@ -49,7 +49,10 @@ def tagged_lines(lines: DataFrame) -> DataFrame:
     ``MAINLY`` do not match.  The trailing ``\\r`` of CRLF files is removed.
     """
     text = strip_cr(F.col("line"))
-    return (lines.withColumn("line", text)
+    # A cheap prefix test first, so the regular expressions only run on the
+    # few lines that can be tags (and the scan can use it as a pushed filter).
+    maybe = F.col("line").startswith("REVISION") | F.col("line").startswith("MAIN")
+    return (lines.where(maybe).withColumn("line", text)
             .withColumn("tag", F.regexp_extract("line", TAG_REGEX, 1))
             .where(F.col("tag") != ""))
 
