@@ -13,13 +13,14 @@ Physical plan.  Edges ``(run, src, dst, w)`` and the vertex set are built
 once, hash-partitioned on ``(run, src)`` and ``(run, title)`` with the
 session's shuffle partition count, and persisted (memory, spilling to disk;
 a lost block is rebuilt from the short lineage back to the input).  A
-persisted frame keeps its partitioning, so the edges never move: each step
-shuffles only the ranks (one row per vertex) to meet them, and the partial,
-then final sum of shares by target lands on the vertices' partitioning,
-which also absorbs heavily linked targets such as ``""``.  Each step's
-ranks are written to the shared checkpoint folder, which cuts the lineage,
-keeps the driver's plans small and bounds what a lost executor costs to
-one step.
+persisted frame keeps its partitioning, so the edges never move.  The
+partial, then final sum of shares by target lands on the vertices'
+partitioning (this also absorbs heavily linked targets such as ``""``), and
+the new ranks meet the edges again without a shuffle.  Every
+``CHECKPOINT_EVERY`` steps the ranks are written to the shared checkpoint
+folder, which cuts the lineage, keeps the driver's plans small and bounds
+what a lost executor costs; only then are the ranks (one row per vertex)
+shuffled once to meet the edges.
 
 Several runs (different cutoffs, iteration counts or modes) share one loop:
 ``run`` is part of every key, and a run whose iteration count is reached
@@ -119,11 +120,12 @@ def step(edges: DataFrame, vertices: DataFrame, ranks: DataFrame) -> DataFrame:
 
 
 def keep(ranks: DataFrame) -> DataFrame:
-    """Materialise a step's ranks in the shared checkpoint folder.
+    """Materialise ranks in the shared checkpoint folder.
 
-    This cuts the lineage every step, so the driver's plan stays small and a
-    lost executor costs at most one step.  (A chain of cached steps would
-    keep the partitioning but make every later plan slower to build.)
+    This cuts the lineage, so the driver's plan stays small and a lost
+    executor costs at most the steps since the last checkpoint.  (A chain of
+    cached steps would keep the partitioning but make every later plan
+    slower to build.)
     """
     return ranks.checkpoint()
 
