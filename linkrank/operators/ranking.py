@@ -86,10 +86,10 @@ def prepare_runs(graph: DataFrame, phantom: Mapping[int, bool]) -> tuple[DataFra
     edges = (weighted.unionByName(phantom_edges)
              .repartition(parts, "run", "src")
              .persist(StorageLevel.MEMORY_AND_DISK))
-    # Materialise now: a cached plan reports its partitioning only once it
-    # has run, and the steps rely on it to leave the edges in place.
-    vertices.count()
-    edges.count()
+    # Materialise both now, in one job: a cached plan reports its
+    # partitioning only once it has run, and the steps rely on it to leave
+    # the edges in place.
+    vertices.select(F.lit(0).alias("x")).unionByName(edges.select(F.lit(0).alias("x"))).count()
     return edges, vertices
 
 
