@@ -7,10 +7,12 @@ registers give a Jaccard estimate corrected for chance agreement, and pairs
 that may qualify are confirmed on the full sets.
 
 Equal sets are merged first.  A band key with few documents proposes all their
-pairs; one with many proposes links to its smallest document only.  Where such
-a key still holds unconnected documents, these go through another round with
-wider and more bands, which tell them apart, until nothing is left.  So no
-large key is expanded into all of its pairs and none is cut short.
+pairs.  Documents that mostly have such keys need no more, as a near copy shares
+many keys with them.  The others, whose keys are crowded, are compared with the
+smallest of them in every key.  Where that leaves several groups, they go
+through another round with wider and more bands, which tell them apart, until
+nothing is left.  So no large key is expanded into all of its pairs and none is
+cut short.
 """
 
 from __future__ import annotations
@@ -31,8 +33,9 @@ REGISTERS = 256
 MANTISSA = 10
 #: Registers a band in the first round; later rounds take four more each.
 BAND, WIDER = 5, 4
-#: Chance that a pair at the threshold shares no band, at most.
+#: Chance that a pair at the threshold shares no band, at most, even if one band in ``SPARE`` is left out.
 MISSED = 1.5e-6
+SPARE = 8
 #: Keys with at most this many documents propose all pairs, in the first round and later.
 FEW, FEW_LATER = 8, 64
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -90,7 +93,7 @@ def registers(hashes: np.ndarray) -> np.ndarray:
 @functools.cache
 def _bands(width: int, least: float) -> np.ndarray:
     """Registers of every band: as many bands as the threshold needs, disjoint while they last."""
-    n = max(1, math.ceil(math.log(MISSED) / math.log(1 - least ** width)))
+    n = math.ceil(math.log(MISSED) / math.log(1 - least ** width) * SPARE / (SPARE - 1)) if least < 1 else SPARE
     rng = np.random.default_rng(width)
     deals = [rng.permutation(REGISTERS)[:REGISTERS // width * width].reshape(-1, width)
              for _ in range(-(-n // (REGISTERS // width)))]
@@ -149,14 +152,25 @@ def _keyed(rows: DataFrame, width: int, least: float) -> DataFrame:
         F.explode("keys").alias("key"), "id")
 
 
-def _proposed(members: DataFrame, most: int) -> DataFrame:
-    """``a, b`` with ``a < b``: all pairs of small keys, links to the smallest id of large ones."""
-    few = (members.where(F.col("m") <= most).groupBy("key").agg(F.array_sort(F.collect_set("id")).alias("ids"))
-           .select("ids").distinct().select("ids", F.posexplode("ids").alias("at", "a"))
-           .select("a", F.explode(F.slice("ids", F.col("at") + 2, most)).alias("b")))
-    many = members.where((F.col("m") > most) & (F.col("id") != F.col("hub"))).select(
-        F.col("hub").alias("a"), F.col("id").alias("b"))
-    return few.union(many).distinct()
+def _all_pairs(members: DataFrame, most: int) -> DataFrame:
+    """``a, b`` with ``a < b`` for all documents of keys that have at most ``most``."""
+    return (members.groupBy("key").agg(F.array_sort(F.collect_set("id")).alias("ids")).select("ids").distinct()
+            .select("ids", F.posexplode("ids").alias("at", "a"))
+            .select("a", F.explode(F.slice("ids", F.col("at") + 2, most)).alias("b")).distinct())
+
+
+def _crowded(members: DataFrame, n_bands: int) -> DataFrame:
+    """Rows of documents that have more than one band in ``SPARE`` among the given keys."""
+    ids = written(members.groupBy("id").agg(F.count("*").alias("n")).where(F.col("n") * SPARE > n_bands).select("id"),
+                  "crowded")
+    return members.join(ids, "id", "left_semi").select("key", "id")
+
+
+def _sized(members: DataFrame) -> DataFrame:
+    """``key, id`` rows with the key's smallest document and number of documents, if over one."""
+    sizes = written(members.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("m")).where("m > 1"),
+                    "key-sizes")
+    return written(members.join(sizes, "key"), "members")
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -218,17 +232,17 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
         "set_key", F.col("r.doc_id").alias("id"), F.col("r.n_shingles").alias("n"), "r.registers"), "classes")
     least, width, few, rest, links, labels = percent / 100, BAND, FEW, classes, None, None
     while True:
-        members = written(_keyed(rest, width, least), "keys")
-        sizes = written(members.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("m")).where("m > 1"),
-                        "key-sizes")
-        members = written(members.join(sizes, "key"), "members")
-        pairs = _proposed(members, few)
+        n_bands = len(_bands(width, least))
+        members = _sized(written(_keyed(rest, width, least), "keys"))
+        many = _sized(written(_crowded(members.where(F.col("m") > few), n_bands), "crowded-keys"))
+        pairs = _all_pairs(members.where(F.col("m") <= few), few).union(
+            many.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b"))).distinct()
         if labels is not None:
             pairs = _apart(pairs, labels)
         found = written(_confirmed(written(_likely(pairs, classes, least), "likely"), docs, percent), "links")
         links = found if links is None else links.union(found)
         labels = written(components(links), "labels")
-        left = _unfinished(members.where(F.col("m") > few), labels)
+        left = written(_crowded(_unfinished(many, labels), n_bands).select("id").distinct(), "left")
         if left.isEmpty():
             break
         rest, width, few = classes.join(left, "id", "left_semi"), width + WIDER, FEW_LATER
@@ -248,9 +262,9 @@ def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _unfinished(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents of large keys that, the compared one aside, still hold several components."""
+    """Rows of keys that, the compared document aside, still hold several components."""
     named = written(members.where("id != hub").join(labels, "id", "left").select(
         "key", "id", F.coalesce("component", "id").alias("component")), "named")
     open_keys = written(named.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                         .where("x != y").select("key"), "open-keys")
-    return written(named.join(open_keys, "key", "left_semi").select("id").distinct(), "unfinished")
+    return written(named.join(open_keys, "key", "left_semi").select("key", "id"), "unfinished")
