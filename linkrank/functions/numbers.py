@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from linkrank.functions.util import as_col
 
 # A finite decimal: optional sign, digits with an optional point, exponent.
-DECIMAL_REGEX = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_REGEX = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # A decimal integer with an optional sign and nothing else.
-INTEGER_REGEX = r"^[+-]?\d+$"
+INTEGER_REGEX = r"^[+-]?\d+\z"
 
 
 def parse_decimal(text) -> Column:

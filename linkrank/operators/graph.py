@@ -121,14 +121,14 @@ def link_churn(revisions: DataFrame) -> DataFrame:
 def link_intervals(revisions: DataFrame) -> DataFrame:
     """Edges over all time with validity intervals ``[from_ms, to_ms)``.
 
-    Per title, candidate revisions (valid time, link line, one per
-    ``rev_id``) sharing a ``ts_ms`` collapse to the greatest
+    Per title, candidate revisions (valid time, link line) sharing a
+    ``ts_ms`` collapse to the greatest
     ``(rev_id, links)``; each is current until the next one's time.  A row
     is a maximal run of consecutive revisions of ``src`` that link to
     ``dst``; ``to_ms`` is NULL while the run lasts.  The edges at cutoff
     ``c`` are those with ``from_ms < c`` and ``to_ms`` NULL or ``>= c``.
     """
-    revs = (one_row_per_revision(snapshot_candidates(revisions))
+    revs = (snapshot_candidates(revisions)
             .groupBy("title", "ts_ms")
             .agg(F.max(F.struct("rev_id", "links")).alias("r"))
             .select("title", "ts_ms", F.col("r.links").alias("links"))

@@ -35,7 +35,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.session import checkpoint_dir, shuffle_partitions
+from linkrank.session import checkpoint_dir, checkpointed, shuffle_partitions
 
 DAMPING = 0.85
 TELEPORT = 0.15
@@ -76,7 +76,7 @@ def prepare_runs(graph: DataFrame, phantom: Mapping[int, bool]) -> tuple[DataFra
                                .select("run", F.lit(PHANTOM_TITLE).alias("title"),
                                        F.lit(0).alias("deg"))))
     vertices = (candidates.groupBy("run", "title").agg(F.max("deg").alias("deg"))
-                .repartition(parts, "run", "title")
+                .repartition(parts, "run", "title").sortWithinPartitions("run", "title")
                 .persist(StorageLevel.MEMORY_AND_DISK))
     lit_deg = F.col("deg") + F.when(is_phantom, 1).otherwise(0)
     weighted = link_edges.select("run", "src", "dst", (F.lit(1.0) / lit_deg).alias("w"))
@@ -84,8 +84,10 @@ def prepare_runs(graph: DataFrame, phantom: Mapping[int, bool]) -> tuple[DataFra
         "run", F.col("title").alias("src"), F.lit(PHANTOM_TITLE).alias("dst"),
         (F.lit(1.0) / lit_deg).alias("w"))
     edges = (weighted.unionByName(phantom_edges)
-             .repartition(parts, "run", "src")
+             .repartition(parts, "run", "src").sortWithinPartitions("run", "src")
              .persist(StorageLevel.MEMORY_AND_DISK))
+    # Both are kept sorted, so that the merge joins of every step sort only
+    # the ranks and shares.
     # Materialise both now, in one job: a cached plan reports its
     # partitioning only once it has run, and the steps rely on it to leave
     # the edges in place.
@@ -101,7 +103,7 @@ def initial_ranks(graph: DataFrame) -> DataFrame:
 def inflow(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """``run, title, inflow``: the shares each vertex receives from ``ranks``."""
     senders = ranks.select("run", F.col("title").alias("src"), "rank")
-    sent = edges.join(senders.hint("shuffle_hash"), ["run", "src"])
+    sent = edges.join(senders, ["run", "src"])
     return (sent.groupBy("run", "dst")
             .agg(F.sum(F.col("w") * F.col("rank")).alias("inflow"))
             .select("run", F.col("dst").alias("title"), "inflow"))
@@ -115,7 +117,7 @@ def damp(inflow_col) -> F.Column:
 def step(edges: DataFrame, vertices: DataFrame, ranks: DataFrame) -> DataFrame:
     """One iteration: ``run, title, rank`` for every vertex of the runs in ``vertices``."""
     received = inflow(edges, ranks)
-    new = vertices.join(received.hint("shuffle_hash"), ["run", "title"], "left")
+    new = vertices.join(received, ["run", "title"], "left")
     return new.select("run", "title", damp(F.col("inflow")).alias("rank"))
 
 
@@ -127,7 +129,7 @@ def keep(ranks: DataFrame) -> DataFrame:
     cached steps would keep the partitioning but make every later plan
     slower to build.)
     """
-    return ranks.checkpoint()
+    return checkpointed(ranks)
 
 
 def release(*frames: DataFrame) -> None:
@@ -265,7 +267,7 @@ def pagerank_normalized(graph: DataFrame, iterations: int = 30) -> DataFrame:
         dangling = (ranks.join(vertices, ["run", "title"]).where(F.col("deg") == 0)
                     .agg(F.sum("rank").alias("d")).first()["d"]) or 0.0
         received = inflow(edges, ranks)
-        ranks = keep(vertices.join(received.hint("shuffle_hash"), ["run", "title"], "left")
+        ranks = keep(vertices.join(received, ["run", "title"], "left")
                      .select("run", "title",
                              (F.lit(TELEPORT / n) + F.lit(DAMPING) * (
                                  F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n)))

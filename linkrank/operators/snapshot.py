@@ -72,8 +72,3 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     both = cand if current is None else current.select(
         "title", "rev_id", "ts_ms", "links").unionByName(cand)
     return latest_revision(both)
-
-
-def revisions_before(revisions: DataFrame, cutoff_ms: int) -> DataFrame:
-    """Every row with ``0 < ts_ms < cutoff_ms``, repeats and NULL links kept."""
-    return revisions.where(valid_time() & (F.col("ts_ms") < F.lit(cutoff_ms)))

@@ -63,8 +63,8 @@ def corpus_summary(lines: DataFrame) -> DataFrame:
         F.count("pos").alias("n_tok"),
         F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("starts"))
     return per_word.agg(
-        F.sum("starts").cast("bigint").alias("n_lines"),
-        F.sum("n_tok").cast("bigint").alias("n_tokens"),
+        F.coalesce(F.sum("starts"), F.lit(0)).cast("bigint").alias("n_lines"),
+        F.coalesce(F.sum("n_tok"), F.lit(0)).cast("bigint").alias("n_tokens"),
         F.count(F.when(F.col("word").isNotNull(), 1)).cast("bigint").alias("n_distinct"))
 
 

@@ -13,20 +13,14 @@ from pyspark.sql import functions as F
 from linkrank.operators import graph as graph_ops
 from linkrank.operators import ranking, words
 from linkrank.operators.snapshot import latest_revision
-from linkrank.plans.arguments import parse_cutoff, parse_iterations
+from linkrank.plans.arguments import parse_cutoff, parse_iterations, parse_mode
+from linkrank.session import checkpointed, path_exists
 from linkrank.sources import dump as dump_src
 from linkrank.sources import rank_state as state_src
 from linkrank.sources import word_counts as counts_src
 from linkrank.sources.text import read_text_lines
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _require_new(spark: SparkSession, path: str) -> None:
     if path_exists(spark, path):
         raise FileExistsError(f"output folder {path} already exists")
@@ -57,7 +51,7 @@ def rank_dump(spark: SparkSession, dump, output_path: str | None, iterations,
     """
     n = parse_iterations(iterations)
     cutoff_ms = parse_cutoff(cutoff)
-    literal = mode == "literal"
+    literal = parse_mode(mode) == "literal"
     if output_path is not None:
         _require_new(spark, output_path)
     g = dump_graph(spark, dump, cutoff_ms, "substring" if literal else "exact", block_lines)
@@ -74,7 +68,7 @@ def snapshot_job(spark: SparkSession, dump, output_path: str | None, cutoff: str
     if output_path is not None:
         _require_new(spark, output_path)
     g = dump_graph(spark, dump, cutoff_ms, "exact", block_lines)
-    state = g.select("title", "links", F.lit(1.0).alias("rank")).checkpoint()
+    state = checkpointed(g.select("title", "links", F.lit(1.0).alias("rank")))
     if output_path is not None:
         state_src.write_state(state, output_path)
     return state
@@ -106,12 +100,12 @@ def iterate_state_job(spark: SparkSession, state_lines: DataFrame,
     """
     if output_path is not None:
         _require_new(spark, output_path)
-    parsed = state_src.parse_state_lines(state_lines).checkpoint()
+    parsed = checkpointed(state_src.parse_state_lines(state_lines))
     skipped = parsed.where(~F.col("valid")).count()
     best = parsed.where("valid").groupBy("title").agg(
         F.max(F.struct("line_id", "links", "rank")).alias("s"))
     state = best.select("title", F.col("s.links").alias("links"), F.col("s.rank").alias("rank"))
-    new = state_step(state).checkpoint()
+    new = checkpointed(state_step(state))
     if output_path is not None:
         state_src.write_state(new, output_path)
     return new, skipped
@@ -155,7 +149,7 @@ def word_count_job(spark: SparkSession, lines, output_path: str | None) -> DataF
         _require_new(spark, output_path)
     frame = spark.read.text(lines).withColumnRenamed("value", "line") \
         if isinstance(lines, str) else lines
-    counts = words.word_count(frame).checkpoint()
+    counts = checkpointed(words.word_count(frame))
     if output_path is not None:
         counts_src.write_counts(counts, output_path)
     return counts

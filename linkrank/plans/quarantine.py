@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.session import checkpointed
 from linkrank.sources import dump as dump_src
 
 
@@ -15,7 +16,7 @@ def quarantine_dump(spark: SparkSession, lines: DataFrame, output_path: str | No
     With ``output_path``, the full text of each quarantined record (its
     lines, with the reason) is written there as Parquet.
     """
-    reasons = dump_src.quarantine_reasons(lines, block_lines).checkpoint()
+    reasons = checkpointed(dump_src.quarantine_reasons(lines, block_lines))
     if output_path is not None:
         text = dump_src.record_text(lines, block_lines)
         orphans = reasons.where(F.col("reason") == "orphan_lines").select("source_file")

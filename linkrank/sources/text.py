@@ -1,13 +1,12 @@
 """Plain text files as numbered lines, and line-oriented text output.
 
-Spark's text reader splits files into blocks and reads them in parallel,
-but it gives no line numbers.  Records that span several lines (revision
-dumps) need each file's line order, so ``read_text_lines`` recovers it
-without moving the text: inside one split the rows keep their order and get
-consecutive ids, and a small table with one row per split holds each
-split's first id and the line count of all earlier splits of its file.
-That table is broadcast when its row count is small, so the lines are never
-shuffled.
+Spark's text reader splits files into blocks and reads them in parallel, but
+it gives no line numbers.  Records that span several lines (revision dumps)
+need each file's line order.  ``read_text_lines`` scans the text once and
+keeps what it read: inside one split the rows keep their order and get
+consecutive ids, and a small table with one row per split, made from the same
+rows, holds each split's first id and the line count of all earlier splits of
+its file.  Two scans would not do, as Spark may split the files anew for each.
 """
 
 from __future__ import annotations
@@ -15,52 +14,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Largest number of input splits whose offset table is broadcast (a few
-# hundred bytes per split); more splits fall back to a shuffled join.
-MAX_BROADCAST_SPLITS = 1_000_000
+from linkrank.session import written
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``(source_file, line_no, line)``.
+def scan_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as ``(source_file, line)``, in one plain scan.
 
     LF, CRLF and a lone CR end a line and are not part of it; nothing after
-    the last terminator forms an extra empty line.  ``line_no`` is 1-based
-    within each file.  ``source_file`` is the file name, or the
-    ``source_file=<name>`` folder a file was written under.
+    the last terminator forms an extra empty line.  ``source_file`` is the
+    file name, or the ``source_file=<name>`` folder a file was written under.
     """
+    return _named_lines(spark, path).select("source_file", "line")
+
+
+def _named_lines(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path)
-    # Folders written per file by ``write_files_by_name`` carry the name as a
-    # partition column; otherwise the file's own name is used.
-    name = F.col("source_file") if "source_file" in text.columns else F.col("_metadata.file_name")
-    raw = text.select(
-        name.alias("source_file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("seq"),
-        F.col("value").alias("line"),
-    )
-    # The ids are assigned right after the scan: within a split they are
-    # consecutive and follow the file order, and a re-read draws the same ids.
+    if "source_file" in text.columns:  # a folder's name is text, also when it looks like a number
+        text = spark.read.schema("value string, source_file string").text(path)
+        name = F.col("source_file")
+    else:
+        name = F.col("_metadata.file_name")
+    return text.select(name.alias("source_file"), F.col("_metadata.file_block_start").alias("split_start"),
+                       F.monotonically_increasing_id().alias("seq"), F.col("value").alias("line"))
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as ``scan_text`` does, with ``line_no``, 1-based within each file."""
+    raw = written(_named_lines(spark, path), "text-lines")
     per_split = raw.groupBy("source_file", "split_start").agg(
         F.count("*").alias("n"), F.min("seq").alias("first_seq"))
     earlier = Window.partitionBy("source_file").orderBy("split_start").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = per_split.select(
+    offsets = written(per_split.select(
         "source_file", "split_start", "first_seq",
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")).checkpoint()
-    small = offsets.count() <= MAX_BROADCAST_SPLITS
-    side = F.broadcast(offsets) if small else offsets
-    return (raw.join(side, ["source_file", "split_start"])
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")), "text-splits")
+    return (raw.join(offsets, ["source_file", "split_start"])
             .select("source_file",
                     (F.col("offset") + F.col("seq") - F.col("first_seq") + 1)
                     .cast("bigint").alias("line_no"),
                     "line"))
 
 
-def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
-    """Write one text line per row; fails if ``path`` already exists."""
-    df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
-
-
 def write_files_by_name(df: DataFrame, path: str, name_col: str = "source_file",
                         order_col: str = "line_no", line_col: str = "line") -> None:
     """Write each group of lines as text under ``path/<name_col>=<value>/``.

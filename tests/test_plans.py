@@ -50,7 +50,13 @@ def test_step_moves_only_ranks_and_shares(spark, data_root):
     g = ranking.with_run(catalog._graph(spark, os.path.join(data_root, "sf0.01"))).persist()
     edges, vertices = ranking.prepare_runs(g, {})
     ranks = ranking.initial_ranks(g).checkpoint()
-    lines = _outer_lines(plan_text(ranking.step(edges, vertices, ranks)))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # plan as for ranks too large to broadcast
+    try:
+        lines = _outer_lines(plan_text(ranking.step(edges, vertices, ranks)))
+    finally:
+        spark.conf.set(limit, old)
     exchanges = [ln for ln in lines if "Exchange" in ln]
     assert len(exchanges) == 2, "\n".join(lines)
     assert any("src" in ln for ln in exchanges) and any("dst" in ln for ln in exchanges)

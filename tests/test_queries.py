@@ -44,8 +44,9 @@ def test_rank_quantiles(spark, sf001):
         assert below - 0.001 * m - 1 <= r.q * m <= upto + 0.001 * m + 1
 
 
-def test_link_intervals_give_each_cutoff(spark, sf001):
-    revs = catalog.revisions(spark, sf001).select("rev_id", "title", "ts_ms", "links", "ingested_at")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_link_intervals_give_each_cutoff(spark, data_root, folder):
+    revs = catalog.revisions(spark, f"{data_root}/{folder}").select("rev_id", "title", "ts_ms", "links", "ingested_at")
     intervals = graph.link_intervals(revs).persist()
     for cutoff in [1041379200000, 1136073600000, 1167609600000, 1199145600000]:
         want = sorted((r.src, r.dst) for r in graph.edge_list(
