@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from linkrank.session import scratch_path
+from linkrank.session import written
+
+__all__ = ["ascii_lower", "by_batch", "texts", "written"]
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -26,16 +28,6 @@ def ascii_lower(text):
         F.translate(text, UPPER, UPPER.lower()))
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """Write a stage's rows to the shared folder and read them back.
-
-    Later steps then start from files that outlive any executor.
-    """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def by_batch(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str) -> DataFrame:
     """Map Arrow batches with a function built once per task.
 
