@@ -13,6 +13,8 @@ import functools
 import json
 import os
 import re
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -42,6 +44,19 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + k for k, b in enumerate(hidden)}
 
 
+class Pieces(dict):
+    """Ids by piece; a piece not met before is merged by the library's model."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.model, self.letters = model, _byte_letters()
+
+    def __missing__(self, piece: str) -> list[int]:
+        shown = piece.encode().decode("latin-1").translate(self.letters)
+        ids = self[piece] = [t.id for t in self.model.tokenize(shown)]
+        return ids
+
+
 class Encoder:
     """Encodes whole texts; holds the pieces it has met."""
 
@@ -57,28 +72,15 @@ class Encoder:
         self.by_piece = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                          and not before.get("add_prefix_space") and not spec.get("normalizer")
                          and spec["model"]["type"] == "BPE")
-        self.letters = _byte_letters()
-        self.known: dict[str, list[int]] = {}
+        self.known = Pieces(self.library.model)
 
-    def _pieces(self, text: str) -> list[list[int]] | None:
+    def _pieces(self, text: str) -> Iterator[list[int]] | None:
+        """Ids piece by piece, or None where the library must see the whole text."""
         if not self.by_piece or not PLAIN.fullmatch(text) or any(s in text for s in self.special):
             return None
-        known, pieces = self.known, PIECES.findall(text)
-        for piece in pieces:
-            if piece not in known:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                    return self._pieces_afresh(pieces)
-                known[piece] = self._merge(piece)
-        return [known[p] for p in pieces]
-
-    def _pieces_afresh(self, pieces: list[str]) -> list[list[int]]:
-        self.known.update((p, self._merge(p)) for p in set(pieces))
-        return [self.known[p] for p in pieces]
-
-    def _merge(self, piece: str) -> list[int]:
-        shown = piece.encode().decode("latin-1").translate(self.letters)
-        return [t.id for t in self.library.model.tokenize(shown)]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        return map(self.known.__getitem__, PIECES.findall(text))
 
     def count(self, text: str) -> int:
         """Number of tokens of a text."""
@@ -88,8 +90,8 @@ class Encoder:
     def ids(self, text: str) -> np.ndarray:
         """Token ids of a text."""
         pieces = self._pieces(text)
-        found = self._whole(text) if pieces is None else [i for p in pieces for i in p]
-        return np.array(found, np.int32)
+        found = self._whole(text) if pieces is None else chain.from_iterable(pieces)
+        return np.fromiter(found, np.int32)
 
     def _whole(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
