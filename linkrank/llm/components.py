@@ -18,17 +18,20 @@ def components(links: DataFrame) -> DataFrame:
     """``id, component`` for every id in ``links`` (``a``, ``b``): the smallest id it reaches."""
     stars = written(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                     .distinct(), "links")
-    state = None
-    while True:
+    while not _all_stars(stars):
         stars = _rewire(stars.union(stars.select("b", "a")), keep_smaller=False)
         stars = _rewire(stars, keep_smaller=True)
-        last, state = state, stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == last:
-            break
     return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
         stars.select("b", "b").distinct())
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every id either points at one smaller id or is only pointed at."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up")).union(links.select("b", F.lit(0)))
+    return ends.groupBy("id").agg(F.sum("up").alias("n"), F.min("up").alias("least")).where(
+        "n > 1 or (n = 1 and least = 0)").isEmpty()
+
+
 def _rewire(links: DataFrame, keep_smaller: bool) -> DataFrame:
     """Point the neighbours of every ``a`` at the smallest of them all.
 
