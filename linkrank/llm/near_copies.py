@@ -230,7 +230,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     classes = written(rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
         F.min(F.struct("doc_id", "n_shingles", "registers")).alias("r")).select(
         "set_key", F.col("r.doc_id").alias("id"), F.col("r.n_shingles").alias("n"), "r.registers"), "classes")
-    least, width, few, rest, links, labels = percent / 100, BAND, FEW, classes, None, None
+    least, width, few, rest, labels = percent / 100, BAND, FEW, classes, None
     while True:
         n_bands = len(_bands(width, least))
         members = _sized(written(_keyed(rest, width, least), "keys"))
@@ -240,8 +240,8 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
         if labels is not None:
             pairs = _apart(pairs, labels)
         found = written(_confirmed(written(_likely(pairs, classes, least), "likely"), docs, percent), "links")
-        links = found if links is None else links.union(found)
-        labels = written(components(links), "labels")
+        # Earlier components are stars already, so only new links cost steps.
+        labels = written(components(found if labels is None else found.union(labels)), "labels")
         left = written(_crowded(_unfinished(many, labels), n_bands).select("id").distinct(), "left")
         if left.isEmpty():
             break
