@@ -61,10 +61,10 @@ def out_degrees(snapshot: DataFrame) -> DataFrame:
 
 
 def _pages_and_targets(graph: DataFrame) -> DataFrame:
-    pages = graph.select("title", F.lit(0).alias("e"), F.lit(1).alias("page"))
-    targets = edge_list(graph).select(F.col("dst").alias("title"), F.lit(1).alias("e"),
-                                      F.lit(0).alias("page"))
-    return pages.unionByName(targets)
+    """``title, e, page``: a row for each page and one for each of its links, in one pass."""
+    row = lambda title, e, page: F.struct(title.alias("title"), F.lit(e).alias("e"), F.lit(page).alias("page"))
+    return graph.select(F.inline(F.concat(
+        F.array(row(F.col("title"), 0, 1)), F.transform("links", lambda link: row(link, 1, 0)))))
 
 
 def in_degrees(graph: DataFrame) -> DataFrame:
@@ -156,9 +156,10 @@ def link_intervals(revisions: DataFrame) -> DataFrame:
 def graph_stats(revisions: DataFrame, cutoff_ms: int) -> DataFrame:
     """One-row summary of the feed, snapshot and graph at a cutoff.
 
-    Each part is a separate aggregate; they are stacked as ``(name, value)``
-    rows and turned into one row by a final aggregation, so no part is
-    joined to another.
+    Three aggregates, each over one scan of the feed: its revisions, ties
+    between current revisions, and the graph.  They are stacked as
+    ``(name, value)`` rows and turned into one row by a final aggregation, so
+    no part is joined to another.
     """
     rid = F.col("rev_id")
     ts = F.col("ts_ms")
@@ -174,22 +175,22 @@ def graph_stats(revisions: DataFrame, cutoff_ms: int) -> DataFrame:
     snap = latest_revision(revisions, cutoff_ms)
     no_self = F.array_remove("links", F.col("title"))
     clean = F.array_distinct(no_self)
-    pages = snap.agg(
-        F.count("*").alias("n_pages"),
-        F.count(F.when(F.size(clean) == 0, 1)).alias("n_empty"),
-        F.count(F.when(F.array_contains("links", F.col("title")), 1)).alias("n_self"),
-        F.coalesce(F.sum(F.size(no_self) - F.size(clean)), F.lit(0)).alias("n_repeats"),
-        F.coalesce(F.sum(F.size(clean)), F.lit(0)).alias("n_edges"))
-    vertices = _pages_and_targets(link_graph(snap)).select("title").distinct().agg(
-        F.count("*").alias("n_vertices"))
-    parts = [feed, tied, pages, vertices]
+    # Every page carries its own counts, every link target zeros; one row per
+    # title then gives the vertices as well.
+    counts = {"n_pages": F.lit(1),
+              "n_empty": (F.size(clean) == 0).cast("int"),
+              "n_self": F.array_contains("links", F.col("title")).cast("int"),
+              "n_repeats": F.size(no_self) - F.size(clean),
+              "n_edges": F.size(clean)}
+    page = F.struct("title", *[c.alias(n) for n, c in counts.items()])
+    titles = snap.select(F.inline(F.concat(F.array(page), F.transform(clean, lambda link: F.struct(
+        link.alias("title"), *[F.lit(0).alias(n) for n in counts])))))
+    linked = titles.groupBy("title").agg(*[F.sum(n).alias(n) for n in counts]).agg(
+        F.count("*").alias("n_vertices"), *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in counts])
     stacked = None
-    names: list[str] = []
-    for part in parts:
-        for c in part.columns:
-            names.append(c)
-            row = part.select(F.lit(c).alias("name"), F.col(c).cast("bigint").alias("value"))
-            stacked = row if stacked is None else stacked.unionByName(row)
-    wide = stacked.agg(*[F.max(F.when(F.col("name") == n, F.col("value"))).alias(n)
-                         for n in names])
-    return wide.select(*GRAPH_STATS_COLUMNS)
+    for part in (feed, tied, linked):
+        rows = part.select(F.inline(F.array(*[F.struct(
+            F.lit(c).alias("name"), F.col(c).cast("bigint").alias("value")) for c in part.columns])))
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    return stacked.agg(*[F.max(F.when(F.col("name") == n, F.col("value"))).alias(n)
+                         for n in GRAPH_STATS_COLUMNS])

@@ -196,9 +196,14 @@ def pagerank(graph: DataFrame, iterations: int, phantom_link: bool = False) -> D
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     if iterations == 1 and not phantom_link:
-        # One step from rank 1 is the share sum joined back to every vertex;
-        # nothing needs caching or checkpointing.
-        return reattach(graph, contributions(graph)).select("title", "rank")
+        # One step from rank 1 is a sum of shares per vertex, in one pass over
+        # the graph: each page adds an empty share of its own, so that it
+        # appears even when nothing links to it.
+        share = F.lit(1.0) / F.size("links")
+        sent = graph.select(F.inline(F.concat(
+            F.array(F.struct("title", F.lit(0.0).alias("share"))),
+            F.transform("links", lambda link: F.struct(link.alias("title"), share.alias("share"))))))
+        return sent.groupBy("title").agg(damp(F.sum("share")).alias("rank"))
     ranks = pagerank_runs(with_run(graph), {0: iterations}, {0: phantom_link})
     return ranks.select("title", "rank")
 
@@ -262,13 +267,12 @@ def pagerank_normalized(graph: DataFrame, iterations: int = 30) -> DataFrame:
     if n == 0:
         release(edges, vertices, g)
         return vertices.select("title", F.lit(0.0).alias("rank"))
-    ranks = vertices.select("run", "title", F.lit(1.0 / n).alias("rank"))
+    ranks = vertices.select("run", "title", "deg", F.lit(1.0 / n).alias("rank"))
     for _ in range(iterations):
-        dangling = (ranks.join(vertices, ["run", "title"]).where(F.col("deg") == 0)
-                    .agg(F.sum("rank").alias("d")).first()["d"]) or 0.0
+        dangling = ranks.where("deg = 0").agg(F.sum("rank").alias("d")).first()["d"] or 0.0
         received = inflow(edges, ranks)
         ranks = keep(vertices.join(received, ["run", "title"], "left")
-                     .select("run", "title",
+                     .select("run", "title", "deg",
                              (F.lit(TELEPORT / n) + F.lit(DAMPING) * (
                                  F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n)))
                              .alias("rank")))

@@ -32,6 +32,13 @@ def test_no_slow_operators(spark, data_root, name):
         assert op not in text
 
 
+@pytest.mark.parametrize("name, most", [("in_degree_as_of", 1), ("red_links_as_of", 1), ("pagerank_step", 1),
+                                        ("graph_stats_as_of", 3)])
+def test_feed_is_scanned_once_for_each_aggregate(spark, data_root, name, most):
+    text = plan_text(getattr(catalog, name)(spark, os.path.join(data_root, "sf0.001")))
+    assert 1 <= text.count("FileScan parquet") <= most, text
+
+
 def _outer_lines(text: str) -> list[str]:
     """Plan lines outside cached sub-plans."""
     out, cached_at = [], None

@@ -120,6 +120,31 @@ def test_state_steps_compose(spark, golden, scratch):
     assert len(written) == len(full) and all("\t " in r.value for r in written)
 
 
+@pytest.mark.parametrize("mode", ["default", "literal"])
+def test_stopped_run_resumes_to_the_same_ranks(spark, scratch, mode):
+    """A run's saved state after three steps and two more steps equal five steps."""
+    rows = [("f", 2 * i, line) for i, line in enumerate(
+        x for n, title, when, links in GOLDEN
+        for x in (f"REVISION 1 {n} {title} {when} u 1", f"MAIN {' '.join(links)}"))]
+    dump = spark.createDataFrame(rows, "source_file string, line_no bigint, line string")
+    full = _ranks(jobs.rank_dump(spark, dump, None, 5, "2007-01-01T00:00:00Z", mode))
+    jobs.rank_dump(spark, dump, None, 3, "2007-01-01T00:00:00Z", mode, state_path=f"{scratch}/state")
+    saved = f"{scratch}/state/iter-0003"
+    assert _ranks(jobs.resume_job(spark, saved, 2, f"{scratch}/more", mode)) == pytest.approx(full, rel=1e-12)
+    first = jobs.snapshot_job(spark, dump, None, "2007-01-01T00:00:00Z", mode=mode)
+    for _ in range(5):
+        first = jobs.state_step(first, mode == "literal").checkpoint()
+    assert _ranks(first) == pytest.approx(full, rel=1e-12)
+
+
+def test_skipped_state_lines_are_reported(spark, scratch):
+    # Made-up state text: one good line, one without a tab, one with a bad rank.
+    lines = spark.createDataFrame([(1, "A\tB  1.0"), (2, "A B 1.0"), (3, "C\t abc")], "line_id bigint, line string")
+    state, skipped = jobs.iterate_state_job(spark, lines, f"{scratch}/new")
+    assert skipped == 2 and spark.read.json(f"{scratch}/new-skipped").first().skipped_lines == 2
+    assert _ranks(state) == pytest.approx({"A": 0.15, "B": 1.0})
+
+
 def test_literal_total_law(golden):
     g = graph.graph_as_of(golden, CUTOFF, dedup="substring")
     totals = [sum(_ranks(ranking.pagerank(g, n, phantom_link=True)).values()) for n in (2, 3)]
