@@ -13,8 +13,8 @@ import functools
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 
@@ -22,7 +22,7 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 PLAIN = re.compile(rf"[\t\n\r\x20-\x7e{LETTERS}]*")
 #: The byte-level split pattern, for texts that PLAIN matches.
 PIECES = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{LETTERS}]+| ?[0-9]+| ?[^\s{LETTERS}0-9]+|\s+(?!\S)|\s+")
-#: Distinct pieces a worker remembers before it starts afresh (about 100 MB).
+#: Recent pieces a worker remembers; as many older ones stay until they are due (about 200 MB in all).
 REMEMBERED = 500_000
 
 
@@ -45,17 +45,34 @@ def _byte_letters() -> dict[int, int]:
 
 
 class Pieces(dict):
-    """Ids by piece; a piece not met before is merged by the library's model."""
+    """Ids by piece, as packed 32-bit integers; a piece not met before is merged by the library's model."""
 
     def __init__(self, model):
         super().__init__()
         self.model, self.letters = model, _byte_letters()
-
-    def __missing__(self, piece: str) -> list[int]:
-        shown = piece.encode().decode("latin-1").translate(self.letters)
-        ids = self[piece] = [t.id for t in self.model.tokenize(shown)]
+        self.space = chr(self.letters[ord(" ")])
+        self.older: dict[str, bytes] = {}
+
+    def trim(self) -> None:
+        """Once full, forget the pieces not used since the last time it was full."""
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.pop(piece, None)
+        if ids is None:
+            ids = self._merged(piece)
+        self[piece] = ids
         return ids
 
+    def _merged(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isprintable():  # the space is the only character shown as another
+            shown = piece.replace(" ", self.space)
+        else:
+            shown = piece.encode().decode("latin-1").translate(self.letters)
+        return array("i", [t.id for t in self.model.tokenize(shown)]).tobytes()
+
 
 class Encoder:
     """Encodes whole texts; holds the pieces it has met."""
@@ -74,24 +91,22 @@ class Encoder:
                          and spec["model"]["type"] == "BPE")
         self.known = Pieces(self.library.model)
 
-    def _pieces(self, text: str) -> Iterator[list[int]] | None:
-        """Ids piece by piece, or None where the library must see the whole text."""
+    def _pieces(self, text: str) -> Iterator[bytes] | None:
+        """Packed ids piece by piece, or None where the library must see the whole text."""
         if not self.by_piece or not PLAIN.fullmatch(text) or any(s in text for s in self.special):
             return None
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        self.known.trim()
         return map(self.known.__getitem__, PIECES.findall(text))
 
     def count(self, text: str) -> int:
         """Number of tokens of a text."""
         pieces = self._pieces(text)
-        return len(self._whole(text)) if pieces is None else sum(map(len, pieces))
+        return len(self._whole(text)) if pieces is None else sum(map(len, pieces)) // 4
 
     def ids(self, text: str) -> np.ndarray:
         """Token ids of a text."""
         pieces = self._pieces(text)
-        found = self._whole(text) if pieces is None else chain.from_iterable(pieces)
-        return np.fromiter(found, np.int32)
+        return np.array(self._whole(text), np.int32) if pieces is None else np.frombuffer(b"".join(pieces), np.int32)
 
     def _whole(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids

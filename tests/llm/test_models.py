@@ -46,6 +46,16 @@ def test_token_files(spark, odd_docs, no_docs, vocabulary, scratch):
     assert token_files.read_tokens(spark, f"{scratch}/none").count() == 0
 
 
+def test_pieces_keep_their_ids_when_old_ones_are_forgotten(vocabulary, sentence, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 20)
+    encoder = byte_bpe.Encoder(vocabulary)
+    for text in [sentence(15) + f" it's n° {i}\n\n  é" for i in range(20)] + ["", " ", "café 12"]:
+        ids = encoder.library.encode(text, add_special_tokens=False).ids
+        assert encoder.ids(text).tolist() == ids
+        assert encoder.count(text) == len(ids)
+    assert encoder.known.older
+
+
 def test_unigram_finds_the_best_segmentation():
     pieces = [("<unk>", 0.0, "unknown"), *[(f"<0x{b:02X}>", 0.0, "byte") for b in range(256)],
               *[(p, s, "normal") for p, s in [("▁", -2.0), ("a", -1.5), ("b", -1.6), ("ab", -2.5), ("▁a", -2.2), ("bab", -3.1),
