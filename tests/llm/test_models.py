@@ -49,7 +49,7 @@ def test_token_files(spark, odd_docs, no_docs, vocabulary, scratch):
 def test_pieces_keep_their_ids_when_old_ones_are_forgotten(vocabulary, sentence, monkeypatch):
     monkeypatch.setattr(byte_bpe, "REMEMBERED", 20)
     encoder = byte_bpe.Encoder(vocabulary)
-    for text in [sentence(15) + f" it's n° {i}\n\n  é" for i in range(20)] + ["", " ", "café 12"]:
+    for text in [sentence(15) + f" it's no. {i}\n\n  é" for i in range(20)] + ["", " ", "café 12", "n° 1"]:
         ids = encoder.library.encode(text, add_special_tokens=False).ids
         assert encoder.ids(text).tolist() == ids
         assert encoder.count(text) == len(ids)
