@@ -7,10 +7,10 @@ registers give a Jaccard estimate corrected for chance agreement, and pairs
 that may qualify are confirmed on the full sets.
 
 Equal sets are merged first.  A band key with few documents proposes all their
-pairs.  Documents that mostly have such keys need no more, as a near copy shares
-many keys with them.  The others, whose keys are crowded, are compared with the
-smallest of them in every key.  Where that leaves several groups, they go
-through another round with wider and more bands, which tell them apart, until
+pairs; one with many proposes links to its smallest document only.  Where such a
+key still holds several groups, the strays outside the largest one are compared
+with everything in the key.  If they are too many for that, the key's documents
+go through another round with wider and more bands, which tell them apart, until
 nothing is left.  So no large key is expanded into all of its pairs and none is
 cut short.
 """
@@ -33,11 +33,12 @@ REGISTERS = 256
 MANTISSA = 10
 #: Registers a band in the first round; later rounds take four more each.
 BAND, WIDER = 5, 4
-#: Chance that a pair at the threshold shares no band, at most, even if one band in ``SPARE`` is left out.
+#: Chance that a pair at the threshold shares no band, at most.
 MISSED = 1.5e-6
-SPARE = 8
 #: Keys with at most this many documents propose all pairs, in the first round and later.
 FEW, FEW_LATER = 8, 64
+#: Strays of a key that are compared with all its documents, at most, and documents of a key that a task takes at once.
+STRAYS, PART = 256, 1_000
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -93,7 +94,7 @@ def registers(hashes: np.ndarray) -> np.ndarray:
 @functools.cache
 def _bands(width: int, least: float) -> np.ndarray:
     """Registers of every band: as many bands as the threshold needs, disjoint while they last."""
-    n = math.ceil(math.log(MISSED) / math.log(1 - least ** width) * SPARE / (SPARE - 1)) if least < 1 else SPARE
+    n = math.ceil(math.log(MISSED) / math.log(1 - least ** width)) if least < 1 else 1
     rng = np.random.default_rng(width)
     deals = [rng.permutation(REGISTERS)[:REGISTERS // width * width].reshape(-1, width)
              for _ in range(-(-n // (REGISTERS // width)))]
@@ -159,13 +160,6 @@ def _all_pairs(members: DataFrame, most: int) -> DataFrame:
             .select("a", F.explode(F.slice("ids", F.col("at") + 2, most)).alias("b")).distinct())
 
 
-def _crowded(members: DataFrame, n_bands: int) -> DataFrame:
-    """Rows of documents that have more than one band in ``SPARE`` among the given keys."""
-    ids = written(members.groupBy("id").agg(F.count("*").alias("n")).where(F.col("n") * SPARE > n_bands).select("id"),
-                  "crowded")
-    return members.join(ids, "id", "left_semi").select("key", "id")
-
-
 def _sized(members: DataFrame) -> DataFrame:
     """``key, id`` rows with the key's smallest document and number of documents, if over one."""
     sizes = written(members.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("m")).where("m > 1"),
@@ -173,9 +167,14 @@ def _sized(members: DataFrame) -> DataFrame:
     return written(members.join(sizes, "key"), "members")
 
 
+def _margin(least: float) -> float:
+    """Five standard errors of an estimate below the threshold."""
+    return least - 5 * (least * (1 - least) / REGISTERS) ** 0.5
+
+
 def _likely(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Pairs whose estimate is at most five standard errors below the threshold."""
-    margin = least - 5 * (least * (1 - least) / REGISTERS) ** 0.5
+    margin = _margin(least)
 
     def make():
         def step(batch):
@@ -190,11 +189,17 @@ def _likely(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return by_batch(sized.select("a", "b", "ra", "rb"), make, f"a {kind}, b {kind}")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets reach the similarity."""
+def _sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    """``id, set`` with the full shingle set of every needed ``doc_id``."""
     def hashed():
         return lambda batch: {"id": batch["doc_id"], "set": [shingles(t).tobytes() for t in batch["text"].to_pylist()]}
+    kind = needed.schema["doc_id"].dataType.simpleString()
+    return written(by_batch(texts(docs).join(needed, "doc_id", "left_semi"), hashed, f"id {kind}, set binary")
+                   .dropDuplicates(["id"]), "sets")
+
 
+def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose full shingle sets reach the similarity."""
     def compared():
         def step(batch):
             keep = []
@@ -209,9 +214,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         return step
 
     kind = pairs.schema["a"].dataType.simpleString()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = written(by_batch(texts(docs).join(needed, "doc_id", "left_semi"), hashed, f"id {kind}, set binary")
-                   .dropDuplicates(["id"]), "sets")
+    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     joined = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("sa")), "a")
               .join(sets.select(F.col("id").alias("b"), F.col("set").alias("sb")), "b"))
     return by_batch(joined.select("a", "b", "sa", "sb"), compared, f"a {kind}, b {kind}")
@@ -232,17 +235,18 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
         "set_key", F.col("r.doc_id").alias("id"), F.col("r.n_shingles").alias("n"), "r.registers"), "classes")
     least, width, few, rest, labels = percent / 100, BAND, FEW, classes, None
     while True:
-        n_bands = len(_bands(width, least))
         members = _sized(written(_keyed(rest, width, least), "keys"))
-        many = _sized(written(_crowded(members.where(F.col("m") > few), n_bands), "crowded-keys"))
+        many = members.where(F.col("m") > few)
         pairs = _all_pairs(members.where(F.col("m") <= few), few).union(
             many.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b"))).distinct()
         if labels is not None:
             pairs = _apart(pairs, labels)
-        found = written(_confirmed(written(_likely(pairs, classes, least), "likely"), docs, percent), "links")
-        # Earlier components are stars already, so only new links cost steps.
-        labels = written(components(found if labels is None else found.union(labels)), "labels")
-        left = written(_crowded(_unfinished(many, labels), n_bands).select("id").distinct(), "left")
+        labels = _joined(_confirmed(written(_likely(pairs, classes, least), "likely"), docs, percent), labels)
+        unfinished = _unfinished(many, labels)
+        if unfinished.isEmpty():
+            break
+        labels = _joined(_stray_links(unfinished.where(F.col("strays") <= STRAYS), docs, percent), labels)
+        left = written(unfinished.where(F.col("strays") > STRAYS).select("id").distinct(), "left")
         if left.isEmpty():
             break
         rest, width, few = classes.join(left, "id", "left_semi"), width + WIDER, FEW_LATER
@@ -261,10 +265,68 @@ def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
         F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
 
 
+def _joined(links: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The components after new links; earlier ones are stars already, so only new links cost steps."""
+    links = written(links, "links")
+    return written(components(links if labels is None else links.union(labels)), "labels")
+
+
 def _unfinished(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rows of keys that, the compared document aside, still hold several components."""
+    """Rows of keys that, the compared document aside, still hold several components.
+
+    ``main`` is the key's largest component, ``strays`` the number of documents
+    outside it and ``parts`` the number of tasks' shares in the key.
+    """
     named = written(members.where("id != hub").join(labels, "id", "left").select(
         "key", "id", F.coalesce("component", "id").alias("component")), "named")
-    open_keys = written(named.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                        .where("x != y").select("key"), "open-keys")
-    return written(named.join(open_keys, "key", "left_semi").select("key", "id"), "unfinished")
+    sizes = named.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.sum("n").alias("m"), F.max(F.struct("n", "component")).alias("top"))
+    open_keys = written(sizes.where("m > top.n").select(
+        "key", F.col("top.component").alias("main"), (F.col("m") - F.col("top.n")).alias("strays"),
+        F.ceil(F.col("m") / PART).alias("parts")), "open-keys")
+    return written(named.join(open_keys, "key"), "unfinished")
+
+
+def _stray_links(rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links between the strays of a key and its other components, one for each that is similar.
+
+    Every part of a key's documents meets all of the key's strays, so each two
+    documents of different components are compared.
+    """
+    margin = _margin(percent / 100)
+
+    def sketched():
+        return lambda batch: {"id": batch["id"], "set": batch["set"], "registers": [
+            registers(np.frombuffer(s.as_buffer(), np.uint64)).tobytes() for s in batch["set"]]}
+
+    def compared(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        stray = rows["stray"].to_numpy()
+        component = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["set"]]
+        size, sketch = np.array([len(s) for s in sets]), _rows(rows["registers"])
+        a, b = [], []
+        for i in np.flatnonzero(stray):
+            near = np.flatnonzero(~stray & (component != component[i]) & (
+                100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])))
+            near = near[estimate(sketch[near], sketch[i]) >= margin]
+            if len(near):
+                others = np.concatenate([sets[k] for k in near])
+                at = np.minimum(np.searchsorted(sets[i], others), size[i] - 1)
+                common = np.add.reduceat(sets[i][at] == others, np.cumsum(size[near]) - size[near], dtype=np.int64)
+                near = near[100 * common >= percent * (size[i] + size[near] - common)]
+                near = near[np.unique(component[near], return_index=True)[1]]
+                a += [i] * len(near)
+                b += near.tolist()
+        ids = rows["id"]
+        return pa.table({"a": ids.take(pa.array(a, pa.int64())), "b": ids.take(pa.array(b, pa.int64()))})
+
+    kind = rows.schema["id"].dataType.simpleString()
+    sets = by_batch(_sets(docs, rows.select(F.col("id").alias("doc_id")).distinct()), sketched,
+                    f"id {kind}, set binary, registers binary")
+    strays = rows.where("component != main").select(
+        "key", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"), "id", "component",
+        F.lit(True).alias("stray"))
+    met = rows.select("key", F.pmod(F.xxhash64("id"), "parts").alias("part"), "id", "component",
+                      F.lit(False).alias("stray")).union(strays)
+    return met.join(sets, "id").groupBy("key", "part").applyInArrow(compared, f"a {kind}, b {kind}").distinct()

@@ -8,6 +8,7 @@ import uuid
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from linkrank.llm import exact, near_copies, repeats
 from linkrank.llm.components import components
@@ -51,6 +52,7 @@ def test_near_copies_match_all_pairs(spark, sentence, monkeypatch):
                 changed[at] = "new"
             rows.append((len(rows), " ".join(changed)))
     monkeypatch.setattr(near_copies, "FEW", 2)  # so that later rounds take part
+    monkeypatch.setattr(near_copies, "STRAYS", 2)
     got = {r.doc_id: r for r in near_copies.near_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     sets, top = {i: _shingles(t) for i, t in rows}, {i: i for i, _ in rows}
     for _ in range(14):
@@ -62,6 +64,18 @@ def test_near_copies_match_all_pairs(spark, sentence, monkeypatch):
     assert all(r.n_shingles == len(sets[i]) for i, r in got.items())
 
 
+@pytest.mark.parametrize("copies", [200, 2_000])  # compared within the keys, and after wider bands
+def test_copies_similar_only_to_their_original(spark, copies):
+    rng, original, rows = random.Random(5), [f"w{k}" for k in range(200)], []
+    for i in range(copies + 1):  # made-up texts; the original has neither the smallest nor the largest id
+        words = list(original)
+        for at in rng.sample(range(200), 5) if i != copies // 2 else ():
+            words[at] = f"new{i}"
+        rows.append((i, " ".join(words)))
+    got = near_copies.near_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(got) == copies + 1 and {r.component_id for r in got} == {0}
+
+
 def test_near_copies_of_odd_rows(odd_docs, no_docs):
     got = [tuple(r) for r in near_copies.near_copies(odd_docs).collect()]
     assert len(got) == 11
