@@ -19,7 +19,7 @@ from linkrank.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
-#: Bytes of a training sequence: 2,048 tokens at about four bytes each.
+#: UTF-8 bytes of a training sequence, at most; this sets no limit on its tokens.
 SEQUENCE_BYTES = 8_192
 
 
