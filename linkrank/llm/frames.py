@@ -12,8 +12,10 @@ from pyspark.sql.types import StructType
 
 from linkrank.session import written
 
-__all__ = ["ascii_lower", "by_batch", "texts", "written"]
+__all__ = ["ascii_lower", "by_batch", "join_groups", "texts", "written"]
 
+#: Groups that are broadcast because of their many rows, at most.
+LARGE_GROUPS = 10_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -46,3 +48,18 @@ def by_batch(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]]
 
     return df.mapInArrow(run, schema)
 
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join rows with their group's row by ``key``, however many rows a group has.
+
+    ``groups`` has one row per key and the number of its rows in ``size``.  A
+    group that holds more than one in ``LARGE_GROUPS`` of all rows would fill a
+    task of its own; there are fewer than ``LARGE_GROUPS`` of them, so these are
+    broadcast.  Rows without a group are left out.
+    """
+    groups = written(groups, "groups")
+    usual = (groups.agg(F.sum("size")).first()[0] or 0) // LARGE_GROUPS
+    large = F.broadcast(groups.where(F.col("size") > usual))
+    rest = rows.join(large.select(key), key, "left_anti").join(groups.where(F.col("size") <= usual), key)
+    return rows.join(large, key).unionByName(rest)

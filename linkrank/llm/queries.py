@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import (byte_bpe, exact, language, near_copies, neighbours, packing, quality, repeats, token_counts,
-                          token_files, unigram)
+                          token_files, unigram, warc)
 from linkrank.llm.frames import ascii_lower, by_batch, texts, written
 from linkrank.session import scratch_path
 from linkrank.sources.tables import read_table
@@ -95,3 +95,12 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies."""
     return near_copies.near_copies(read_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it is read back from web archives, with the page that holds its payload."""
+    pages, path = read_table(spark, folder, "pages"), scratch_path(spark, "archives")
+    warc.write_archives(pages, path)
+    found = warc.with_revisited(warc.read_archives(spark, path))
+    kind = pages.schema["page_id"].dataType
+    return found.withColumns({c: F.col(c).cast(kind) for c in ("page_id", "refers_to")})
