@@ -7,8 +7,8 @@ HTTP/1.1.  A record longer than ``segment_bytes`` is cut: the rest follows in
 WARC record ends with two line breaks, which is also what Spark's text writer
 puts between rows, so archives are written by Spark to any file system.
 
-Reading.  A record begins where two line breaks meet the version line.  Spark
-splits files there, so one archive can be read by many tasks.  Only records
+Reading.  Spark splits files at the records' version lines, so one archive can
+be read by many tasks.  Only records
 with segments are shuffled: they are grouped by their origin, ordered by number
 and compared with their stated total length.  Then the chunks are taken apart.
 """
@@ -26,8 +26,6 @@ from linkrank.llm.frames import by_batch, join_groups, written
 EOL = "\r\n"
 VERSION = "1.1"
 VERSION_LINE = "WARC/{}" + EOL
-#: More bytes than any value has.
-LONGEST = 2**31 - 1
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNK_BYTES = 8_192
 SEGMENT_BYTES = 16_384
@@ -98,13 +96,13 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, segment_byte
     http = F.concat(F.lit(EOL.join(["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8",
                                     "Transfer-Encoding: chunked", "", ""])))
     block = F.when(revisit, http).otherwise(F.concat(http, chunked(F.col("payload")))).cast("binary")
-    url = F.regexp_replace(F.regexp_replace("url", "[\\r\\n]", "%0A"), "\\s", "%20")
+    url = F.regexp_replace(F.regexp_replace("url", "\\s", "%20"), "WARC/", "WARC%2F")
     field = lambda key, value: F.concat(F.lit(f"{key}: "), value.cast("string"), F.lit(EOL))
     optional = lambda key, value: F.coalesce(field(key, value), F.lit(""))
-    cut = rows.select(
+    cut = rows.withColumn("block", block).select(
         revisit.alias("revisit"), name(F.col("page_id")).alias("record_id"),
         F.when(revisit, name(F.col("refers_to"))).alias("refers_to"), "digest", url.alias("url"),
-        F.octet_length(block).alias("total"), F.posexplode(_pieces(block, segment_bytes)).alias("n", "segment"))
+        F.octet_length("block").alias("total"), F.posexplode(_pieces(F.col("block"), segment_bytes)).alias("n", "segment"))
     n, many = F.col("n") + 1, F.col("total") > segment_bytes
     last = F.col("n") * segment_bytes + F.octet_length("segment") == F.col("total")
     head = F.when(n == 1, F.concat(
@@ -128,11 +126,11 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, segment_byte
 
 def read_segments(spark: SparkSession, path: str, version: str = VERSION) -> DataFrame:
     """The records of an archive as they stand in its files, with their headers and blocks."""
-    lines = spark.read.option("lineSep", EOL * 2 + VERSION_LINE.format(version)).text(path)
-    data, first = F.col("value").cast("binary"), VERSION_LINE.format(version)
-    record = F.when(F.startswith("value", F.lit(first)), F.substring(data, len(first) + 1, LONGEST)).otherwise(data)
-    records = lines.select(record.alias("record")).withColumn(
-        "head", F.concat(F.lit(EOL), F.substring_index(F.col("record").cast("string"), EOL * 2, 1), F.lit(EOL)))
+    # The separator must not overlap itself: Hadoop's reader misses one that starts inside another's beginning
+    # where two of its buffers meet.  The line breaks before it thus stay with the previous record's block.
+    lines = spark.read.option("lineSep", VERSION_LINE.format(version)).text(path).where("value <> ''")
+    records = lines.select(F.col("value").cast("binary").alias("record"), F.concat(
+        F.lit(EOL), F.substring_index("value", EOL * 2, 1), F.lit(EOL)).alias("head"))
     # Names of header fields are read in any letter case.
     field = lambda key: F.nullif(F.regexp_extract("head", rf"(?i)\r\n{key}:[ \t]*([^\r\n]*?)[ \t]*\r\n", 1), F.lit(""))
     number = lambda key: field(key).try_cast("bigint")
@@ -181,8 +179,7 @@ def read_archives(spark: SparkSession, path: str, version: str = VERSION) -> Dat
     revisit has an empty payload; see ``with_revisited``.  Records that cannot be read whole
     have no payload and a ``problem``: ``cut_short``, ``segments_missing`` (a
     number is missing, or the total length differs) or ``bad_chunks``.  A
-    foreign record is also cut short if its block quotes the first line of
-    another record after an empty line.  Files without records give no rows.
+    record of other tools is also cut short if it quotes the first line of another.  Files without records give no rows.
     """
     records = read_segments(spark, path, version)
     facts = ("type", "refers_to", "url", "payload_digest")

@@ -13,7 +13,7 @@ from linkrank.session import scratch_path
 
 #: Made-up pages: segmented and empty ones, texts that look like records, clashing column names.
 LONG = "<p>é漢\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n</p>" * 900
-PAGES = [(1, "http://a/x y", LONG), (2, None, LONG), (3, "http://b\r\nWARC-Type: warcinfo", "short"), (4, "u", "short"),
+PAGES = [(1, "http://a/x y", LONG), (2, None, LONG), (3, "http://b\r\nWARC-Type: warcinfo", "short"), (4, "u/WARC/1.1", "short"),
          (5, "u", None), (6, "u", ""), (7, "u", "WARC/1.1\r\n"), (8, "u", "\r\n\r\n"), (None, "u", "nobody's"), (9, "u", "0")]
 
 
@@ -56,6 +56,14 @@ def test_short_payloads_are_not_shared_and_repeated_rows_stay(spark, pages):
     assert {r.page_id for r in found if r.record_type == "revisit"} == {"1"}
 
 
+def test_no_record_is_missed_where_read_buffers_meet(spark):
+    """Records of all lengths, so that their ends fall on every place of the reader's buffers."""
+    pages = spark.range(3_000).selectExpr("id page_id", "'u' url", "concat(id, repeat('x', 61 * id % 997)) html")
+    path = scratch_path(spark, "archive")
+    warc.write_archives(pages.coalesce(1), path)
+    assert warc.read_archives(spark, path).where("problem is null").count() == 3_000
+
+
 def test_no_pages(spark, pages):
     path = scratch_path(spark, "archive")
     warc.write_archives(pages.where("false"), path)
