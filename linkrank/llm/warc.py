@@ -53,7 +53,7 @@ def chunked(payload: Column) -> Column:
     A chunk also ends inside every text that looks like a record's first line,
     so none is found in a payload when the archive is read.
     """
-    parts = F.split(payload, "(?<=WARC)(?=/1)")
+    parts = F.when(F.contains(payload, F.lit("WARC/1")), F.split(payload, "(?<=WARC)(?=/1)")).otherwise(F.array(payload))
     chunks = F.flatten(F.transform(parts, lambda part: _pieces(part.cast("binary"), CHUNK_BYTES)))
     framed = F.transform(chunks, lambda c: F.concat(
         F.lower(F.hex(F.octet_length(c))), F.lit(EOL), c.cast("string"), F.lit(EOL)))
@@ -121,7 +121,9 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, segment_byte
         F.when(many & last, field("WARC-Segment-Total-Length", F.col("total"))).otherwise(""),
         field("Content-Type", F.lit("application/http;msgtype=response")),
         field("Content-Length", F.octet_length("segment")), F.lit(EOL), F.col("segment").cast("string"))
-    cut.select(record.alias("value")).write.option("lineSep", EOL * 2).option("compression", "gzip").text(path)
+    # Stronger compression takes most of the time to make files an eighth smaller.
+    (cut.select(record.alias("value")).write.option("lineSep", EOL * 2).option("compression", "gzip")
+     .option("zlib.compress.level", "BEST_SPEED").text(path))
 
 
 def read_segments(spark: SparkSession, path: str, version: str = VERSION) -> DataFrame:
