@@ -96,7 +96,8 @@ def mutual_links(graph: DataFrame) -> DataFrame:
     return pairs.groupBy("page_a", "page_b").count().where(F.col("count") == 2).drop("count")
 
 
-def _history_bucket() -> F.Column:
+def history_bucket() -> F.Column:
+    """The time slice of an edit, by which a page's history is cut into tasks."""
     return F.floor(F.col("ts_ms") / F.lit(HISTORY_BUCKET_MS))
 
 
@@ -110,7 +111,7 @@ def link_churn(revisions: DataFrame) -> DataFrame:
     revs = one_row_per_revision(snapshot_candidates(revisions)).withColumn(
         "link_set", exact_links("links", "title"))
     seq = with_neighbours(revs, "title", ["ts_ms", "rev_id"], ["link_set"],
-                          _history_bucket(), prev=True, nxt=False)
+                          history_bucket(), prev=True, nxt=False)
     prev_set = F.coalesce(F.col("prev.link_set"), F.array().cast("array<string>"))
     return seq.select(
         "title", "rev_id", "ts_ms",
@@ -133,7 +134,7 @@ def link_intervals(revisions: DataFrame) -> DataFrame:
             .agg(F.max(F.struct("rev_id", "links")).alias("r"))
             .select("title", "ts_ms", F.col("r.links").alias("links"))
             .withColumn("link_set", exact_links("links", "title")))
-    seq = with_neighbours(revs, "title", ["ts_ms"], ["link_set"], _history_bucket())
+    seq = with_neighbours(revs, "title", ["ts_ms"], ["link_set"], history_bucket())
     empty = F.array().cast("array<string>")
     prev_set = F.coalesce(F.col("prev.link_set"), empty)
     next_set = F.coalesce(F.col("next.link_set"), empty)
@@ -148,7 +149,7 @@ def link_intervals(revisions: DataFrame) -> DataFrame:
     # The end of each run is therefore the event right after its start.
     events = starts.unionByName(ends).withColumn("pair", F.struct("src", "dst"))
     paired = with_neighbours(events, "pair", ["ts_ms", "kind"], ["to_ms"],
-                             _history_bucket(), prev=False, nxt=True)
+                             history_bucket(), prev=False, nxt=True)
     return paired.where(F.col("kind") == 0).select(
         "src", "dst", F.col("ts_ms").alias("from_ms"), F.col("next.to_ms").alias("to_ms"))
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.tokens import space_tokens
 
+#: Lines of a file whose numbers are gathered in one piece of the word index.
+INDEX_BLOCK_LINES = 1 << 16
+
 
 def tokenize(lines: DataFrame, keep=("line_id",)) -> DataFrame:
     """One row per token: ``*keep, pos, word`` with ``pos`` 1-based."""
@@ -89,3 +92,30 @@ def approx_top_words(lines: DataFrame, k: int = 100, items_tracked: int = 20000,
         F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("n_est"), "total")
     kept = items.where(F.col("n_est") >= F.col("total") * F.lit(min_share))
     return kept.orderBy(F.desc("n_est"), F.asc("word")).limit(k).select("word", "n_est")
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """``word, source_file, line_nos``: the lines of each file on which a word occurs, ascending.
+
+    A very frequent word is on most lines of a large file.  Its line numbers are
+    first gathered and sorted in pieces of ``INDEX_BLOCK_LINES`` lines, by many
+    tasks; the pieces are then put in a row, so no long list is sorted.
+    """
+    words = lines.select("source_file", "line_no", F.explode(F.array_distinct(space_tokens(F.col("line")))).alias("word"))
+    pieces = words.groupBy("word", "source_file", F.floor(F.col("line_no") / INDEX_BLOCK_LINES).alias("block")).agg(
+        F.array_sort(F.collect_set("line_no")).alias("piece"))
+    joined = pieces.groupBy("word", "source_file").agg(F.array_sort(F.collect_list(F.struct("block", "piece"))).alias("p"))
+    return joined.select("word", "source_file", F.flatten("p.piece").alias("line_nos"))
+
+
+def write_word_index(lines: DataFrame, path: str) -> None:
+    """Write the word index as a table sorted by word, in a new folder.
+
+    A search for one word then reads only the file parts that can hold it.
+    """
+    word_index(lines).repartitionByRange("word", "source_file").sortWithinPartitions("word", "source_file").write.parquet(path)
+
+
+def lines_with(index: DataFrame, word: str) -> DataFrame:
+    """``source_file, line_no`` of every line with a word, from a stored index."""
+    return index.where(F.col("word") == word).select("source_file", F.explode("line_nos").alias("line_no"))

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from linkrank.functions.links import exact_links, substring_links
 from linkrank.functions.timestamps import format_iso_utc, parse_iso_ms, utc_day
 from linkrank.functions.tokens import whitespace_tokens
-from linkrank.operators import activity, graph, ranking, snapshot, words
+from linkrank.operators import activity, categories, credit, graph, ranking, related, snapshot, traversal, words
 from linkrank.operators.feed import before_cutoff, dedup_feed, with_ts_ms
 from linkrank.plans import jobs
 from linkrank.plans.quarantine import quarantine_dump
 from linkrank.plans.requests import requested_ranks, validate_requests
+from linkrank.plans.saved_steps import rank_dump_by_steps
 from linkrank.plans.upsert import upsert_feed
-from linkrank.session import scratch_path
+from linkrank.session import scratch_path, written
 from linkrank.sources import dump as dump_src
 from linkrank.sources import rank_state as state_src
 from linkrank.sources.tables import read_table
@@ -34,6 +35,7 @@ from linkrank.sources.word_counts import count_lines as word_count_lines
 # 2007-01-01T00:00:00Z in epoch milliseconds.
 CUTOFF_MS = 1167609600000
 ITERATIONS = 10
+START_PAGE = "Main_Harbour"
 
 
 def revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,6 +138,28 @@ def dangling_pages_as_of(spark, folder):
     return graph.dangling_pages(snapshot.latest_revision(revs, CUTOFF_MS))
 
 
+def related_pages_as_of(spark, folder):
+    """The ten pages most often linked together with each link target."""
+    return related.related_pages(_graph(spark, folder))
+
+
+def click_distance_as_of(spark, folder):
+    """Links to follow from the main page to every other page."""
+    return traversal.click_distances(_graph(spark, folder), START_PAGE)
+
+
+def hubs_and_authorities_as_of(spark, folder):
+    """Hub and authority scores of every page and link target after 20 steps."""
+    return traversal.hubs_and_authorities(_graph(spark, folder))
+
+
+def link_credit_by_editor(spark, folder):
+    """Who added the links standing at the cutoff, and how much rank these pass on."""
+    current = written(_graph(spark, folder).select("title", "links"), "graph")
+    revs = revisions(spark, folder).select("rev_id", "title", "ts_ms", "links", "editor")
+    return credit.link_credit(revs, current, ranking.pagerank(current, ITERATIONS), CUTOFF_MS)
+
+
 def mutual_links_as_of(spark, folder):
     """Pairs of current pages linking to each other."""
     return graph.mutual_links(_graph(spark, folder))
@@ -299,6 +323,17 @@ def pagerank_from_dump_literal(spark, folder):
                      ITERATIONS, "2007-01-01T00:00:00Z", mode="literal")
 
 
+def category_ranks_as_of(spark, folder):
+    """Pages and page rank of each category that the dump's current records name."""
+    return categories.category_ranks(dump_src.categorised_revisions(_dump(spark, folder)), CUTOFF_MS, ITERATIONS)
+
+
+def pagerank_saved_steps(spark, folder):
+    """The main program on the dump with its whole state after every step, written as text."""
+    return rank_dump_by_steps(spark, _dump(spark, folder), scratch_path(spark, "saved-steps"), ITERATIONS,
+                              "2007-01-01T00:00:00Z")
+
+
 # -- saved rank state -------------------------------------------------------
 
 def _state_lines(spark, folder) -> DataFrame:
@@ -331,6 +366,11 @@ def pagerank_resume(spark, folder):
     return jobs.resume_job(spark, _state_lines(spark, folder), 3, scratch_path(spark, "resume"))
 
 
+def pagerank_resume_literal(spark, folder):
+    """Three more steps from the saved state by the original job's rule, persisting state after each."""
+    return jobs.resume_job(spark, _state_lines(spark, folder), 3, scratch_path(spark, "resume-literal"), mode="literal")
+
+
 def sink_rank_state(spark, folder):
     """Initial state rendered (and written) as state text."""
     lines = state_src.state_lines(init_ranks(spark, folder)).checkpoint()
@@ -398,6 +438,13 @@ def word_count_per_file(spark, folder):
     return words.word_count_by(_corpus(spark, folder), "source_file")
 
 
+def word_index(spark, folder):
+    """The lines of each file on which every word occurs, stored as a table sorted by word."""
+    path = scratch_path(spark, "word-index")
+    words.write_word_index(_corpus(spark, folder), path)
+    return spark.read.parquet(path)
+
+
 def top_words(spark, folder):
     """The hundred most frequent words."""
     return words.top_words(words.word_count(_corpus(spark, folder)), 100)

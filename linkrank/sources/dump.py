@@ -21,6 +21,9 @@ Records that straddle a block or a file split are therefore never lost.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +36,12 @@ from linkrank.functions.tokens import single_whitespace_split, whitespace_tokens
 DEFAULT_BLOCK_LINES = 1 << 16
 
 # A tag is the first token, exactly, at the very start of the line.
-TAG_REGEX = r"^(REVISION|MAIN)(\s|$)"
+TAGS = ("REVISION", "MAIN")
+
+
+def line_tag(line, tags=TAGS) -> F.Column:
+    """A line's tag if it is one of ``tags``, else an empty text."""
+    return F.regexp_extract(line, rf"^({'|'.join(tags)})(\s|$)", 1)
 
 
 def strip_cr(line) -> F.Column:
@@ -41,8 +49,8 @@ def strip_cr(line) -> F.Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def tagged_lines(lines: DataFrame) -> DataFrame:
-    """Keep lines tagged ``REVISION`` or ``MAIN`` with their tag.
+def tagged_lines(lines: DataFrame, tags=TAGS) -> DataFrame:
+    """Keep lines tagged ``REVISION`` or ``MAIN`` (or others, by name) with their tag.
 
     The tag must be the line's first token with no indentation and be
     followed by white space or the end of the line; ``REVISIONS`` and
@@ -51,9 +59,9 @@ def tagged_lines(lines: DataFrame) -> DataFrame:
     text = strip_cr(F.col("line"))
     # A cheap prefix test first, so the regular expressions only run on the
     # few lines that can be tags (and the scan can use it as a pushed filter).
-    maybe = F.col("line").startswith("REVISION") | F.col("line").startswith("MAIN")
+    maybe = reduce(or_, (F.col("line").startswith(tag) for tag in tags))
     return (lines.where(maybe).withColumn("line", text)
-            .withColumn("tag", F.regexp_extract("line", TAG_REGEX, 1))
+            .withColumn("tag", line_tag("line", tags))
             .where(F.col("tag") != ""))
 
 
@@ -117,8 +125,24 @@ def header_fields(records: DataFrame) -> DataFrame:
             .withColumn("ts_ms", parse_iso_ms(F.col("ts_text"))))
 
 
+def categorised_revisions(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+    """Typed revisions with their categories: ``title, rev_id, ts_ms, links, categories``.
+
+    Records as in ``parse_revision_dump``.  ``categories`` are the tokens of the
+    record's first ``CATEGORY`` line, repeats kept, and empty without one.  The
+    header and both lines of a record meet in one grouping.
+    """
+    assigned = assign_records(tagged_lines(lines.select("source_file", "line_no", "line"), (*TAGS, "CATEGORY")), block_lines)
+    first = lambda tag: F.min(F.when(F.col("tag") == tag, F.struct("line_no", "line")))["line"]
+    records = assigned.where("record_no is not null").groupBy("source_file", "record_no").agg(
+        first("REVISION").alias("header"), first("MAIN").alias("main"), first("CATEGORY").alias("category"))
+    return header_fields(records).where((F.size("header_tokens") >= 5) & F.col("main").isNotNull()).select(
+        "title", "rev_id", "ts_ms", main_links(F.col("main")).alias("links"),
+        F.coalesce(main_links(F.col("category")), F.array().cast("array<string>")).alias("categories"))
+
+
 def main_links(main) -> F.Column:
-    """The non-empty white-space tokens after the ``MAIN`` tag."""
+    """The non-empty white-space tokens after a line's tag."""
     toks = whitespace_tokens(main)
     return F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0)))
 
@@ -154,7 +178,7 @@ def quarantine_reasons(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES)
               .when(F.col("n_main") > 1, "extra_main"))
     bad_records = recs.select("source_file", "line_no", reason.alias("reason")).where(
         F.col("reason").isNotNull())
-    is_header = F.regexp_extract(strip_cr(F.col("line")), TAG_REGEX, 1) == "REVISION"
+    is_header = line_tag(strip_cr(F.col("line"))) == "REVISION"
     per_file = base.groupBy("source_file").agg(
         F.min("line_no").alias("first_line"),
         F.min(F.when(is_header, F.col("line_no"))).alias("first_header"))
@@ -168,6 +192,6 @@ def quarantine_reasons(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES)
 def record_text(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Every line with the record it belongs to (``record_no``, NULL before the first header)."""
     base = lines.select("source_file", "line_no", "line").withColumn(
-        "tag", F.when(F.regexp_extract(strip_cr(F.col("line")), TAG_REGEX, 1) == "REVISION",
+        "tag", F.when(line_tag(strip_cr(F.col("line"))) == "REVISION",
                       F.lit("REVISION")).otherwise(F.lit("")))
     return assign_records(base, block_lines)
