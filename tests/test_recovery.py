@@ -54,6 +54,26 @@ def test_merge_goes_on_after_a_stop_before_the_log(spark, scratch, monkeypatch):
     assert {(r.title, r.rev_id) for r in got.collect()} == {("A", 2), ("B", 3)}
 
 
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
+    """Forty pages, then one edit: all files but those of its bucket are used again."""
+    feed = _feed(spark, [(f"p{i}", i, 10, ["B"], "1") for i in range(40)] + [("p7", 50, 20, ["C"], "2"), ("p8", 1, 5, [], "3")])
+    table = f"{scratch}/table"
+    files = []
+    for batch in ("1", "2", "3"):
+        upsert.upsert_feed(spark, feed.where(feed.batch <= batch), table, "batch")
+        files.append(set(upsert.read_current(spark, table).inputFiles()))
+    assert len(files[0]) == 4 and len(files[0] & files[1]) == len(files[1] & files[2]) == 3
+    got = {r.title: r.rev_id for r in upsert.read_current(spark, table).collect()}
+    assert got == {f"p{i}": i for i in range(40)} | {"p7": 50}
+
+
+def test_a_table_without_rows(spark, scratch):
+    feed = _feed(spark, [("A", 1, 0, ["B"], "1"), ("A", 2, 5, None, "1")])
+    assert upsert.upsert_feed(spark, feed, f"{scratch}/table", "batch").collect() == []
+    later = _feed(spark, [("A", 3, 7, ["B"], "2")])
+    assert [r.rev_id for r in upsert.upsert_feed(spark, later, f"{scratch}/table", "batch").collect()] == [3]
+
+
 def test_rank_refresh_goes_on_after_a_stop_before_the_log(spark, scratch, monkeypatch):
     spark.createDataFrame(
         [(1, 1, "A", "2006-01-01T00:00:00Z", "e", 1, False, ["B"], "", None)], streams.FEED_SCHEMA,
