@@ -23,14 +23,16 @@ def digests(docs: DataFrame) -> DataFrame:
                               F.sha2(ascii_lower(F.col("text")), 256).alias("text_sha256"))
 
 
-def add_batch(spark: SparkSession, docs: DataFrame, index: str, buckets: int | None = None) -> DataFrame:
+def add_batch(spark: SparkSession, docs: DataFrame, index: str, buckets: int | None = None,
+              batch: str | None = None) -> DataFrame:
     """Deduplicate a batch against the index table and itself, then append its new texts.
 
     Texts are equal when identical after lower-casing A-Z; null counts as
     empty.  Of equal texts new to the index, the row with the largest
     ``doc_id`` stays (a null id loses; of repeated rows one stays).  Texts the
     index already holds keep their earlier document.  ``buckets`` counts only
-    when the table is created.
+    when the table is created.  A job that may be run again after a stop names its
+    ``batch``: texts that an earlier run of the same batch added count as new.
 
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``
     (rows of this batch with the text), ``kept``, ``text_sha256``.  An empty
@@ -40,7 +42,7 @@ def add_batch(spark: SparkSession, docs: DataFrame, index: str, buckets: int | N
     groups = rows.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("last"),
                                              F.count("*").alias("group_size"))
     buckets = buckets or shuffle_partitions(spark)
-    batch = uuid.uuid4().hex
+    batch = batch or uuid.uuid4().hex
     entries = groups.select("text_sha256", F.col("last.doc_id").alias("keep_id"), F.lit(batch).alias("batch"))
 
     def append(new: DataFrame) -> None:

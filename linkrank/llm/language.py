@@ -9,7 +9,6 @@ is best rejected.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,16 +19,24 @@ from pyspark.sql import functions as F
 from linkrank.llm.frames import by_batch, texts
 
 BUCKETS = 1 << 14
-LETTER = re.compile(r"[^\W\d_]")
-
-
-def subwords(text: str) -> np.ndarray:
-    """Hash buckets of a text's three- and four-byte subwords, in order; white space marks word ends."""
-    b = np.frombuffer(f" {text.lower()}  ".encode("utf-8", "replace"), np.uint8).astype(np.uint32)
-    three = b[:-3] | b[1:-2] << np.uint32(8) | b[2:-1] << np.uint32(16)
-    four = three | b[3:] << np.uint32(24)
-    grams = np.concatenate([three * np.uint32(2654435761), four * np.uint32(2246822519) + np.uint32(97)])
-    return grams >> np.uint32(32 - 14)
+#: Bytes of a text whose subwords are counted at once.
+STRETCH = 1 << 20
+#: Rows of each language that the training sample takes at least, where there are so many.
+LEAST_ROWS = 50
+
+
+def subword_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hash buckets of a text's three- and four-byte subwords and how often each occurs; white space marks word ends."""
+    raw = f" {text.lower()}  ".encode("utf-8", "replace")
+    counts = np.zeros(BUCKETS, np.int64)
+    for begin in range(0, len(raw) - 3, STRETCH):
+        b = np.frombuffer(raw[begin:begin + STRETCH + 3], np.uint8).astype(np.uint32)
+        three = b[:-3] | b[1:-2] << np.uint32(8) | b[2:-1] << np.uint32(16)
+        four = three | b[3:] << np.uint32(24)
+        grams = np.concatenate([three * np.uint32(2654435761), four * np.uint32(2246822519) + np.uint32(97)])
+        counts += np.bincount(grams >> np.uint32(32 - 14), minlength=BUCKETS)
+    buckets = np.flatnonzero(counts)
+    return buckets, counts[buckets]
 
 
 @dataclass
@@ -43,9 +50,10 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its probability; ``und`` and 0 without letters."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return "und", 0.0
-        p = _softmax(self.weights[subwords(text)].mean(axis=0, dtype=np.float64) + self.bias)
+        buckets, counts = subword_counts(text)
+        p = _softmax((counts / counts.sum()) @ self.weights[buckets].astype(np.float64) + self.bias)
         return self.languages[int(p.argmax())], float(p.max())
 
 
@@ -55,18 +63,22 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 
 def train(labelled: DataFrame, most: int = 3_000, width: int = 16, steps: int = 800) -> LanguageModel:
-    """Fit on about ``most`` rows of ``doc_id, text, lang``, chosen by a hash of ``doc_id``.
+    """Fit on about ``most`` rows of ``doc_id, text, lang``, chosen by a hash of ``doc_id``; rare languages
+    come with ``LEAST_ROWS`` or all of their rows.
 
     Rows without a language or letters are left out.  Never more than twice
     ``most`` bags of at most 16,384 buckets reach the driver.
     """
     rows = labelled.where("lang is not null and text is not null")
-    share = min(1.0, most / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))).limit(2 * most)
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("rows_of_lang"))
+    total = sizes.agg(F.sum("rows_of_lang")).first()[0] or 1
+    share = F.greatest(F.lit(most / total), LEAST_ROWS / F.col("rows_of_lang"))
+    rows = rows.select("doc_id", "text", "lang").join(sizes, "lang").where(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).limit(2 * most)
 
     def bags():
         def step(batch):
-            found = [np.unique(subwords(t), return_counts=True) for t in batch["text"].to_pylist()]
+            found = [subword_counts(t) for t in batch["text"].to_pylist()]
             return {"lang": batch["lang"], "ids": [i.astype("<u2").tobytes() for i, _ in found],
                     "shares": [(n / n.sum()).astype("<f4").tobytes() for _, n in found]}
         return step

@@ -1,8 +1,8 @@
 """Removal of long passages that occur more than once, by suffix arrays of shards.
 
-A passage counts when a string of 400 bytes also starts anywhere else.  Every
-400-byte window of a text names an anchor, its smallest hashed 32-byte string,
-so equal windows name equal anchors wherever they stand.  Neighbouring windows
+A passage counts when a string of 400 bytes (or another length) also starts
+anywhere else.  Every such window of a text names an anchor, its smallest
+hashed 32-byte string, so equal windows name equal anchors wherever they stand.  Neighbouring windows
 with one anchor form a context.
 
 * Anchors met once have no repeats, and their text is read no further.
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -47,16 +47,16 @@ def _gram_hashes(raw: bytes) -> np.ndarray:
     return h
 
 
-def contexts(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def contexts(raw: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor hash, first window, number of windows and anchor offset of every context of a text."""
-    n = len(raw) - LENGTH + 1
+    n = len(raw) - length + 1
     if n < 1:
         return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int32, np.int32))
     parts = []
     for begin in range(0, n, STRETCH):
-        piece = raw[begin:begin + STRETCH + LENGTH - 1] if n > STRETCH else raw
+        piece = raw[begin:begin + STRETCH + length - 1] if n > STRETCH else raw
         h = _gram_hashes(piece)
-        at = _smallest((h & ~POSITION) | np.arange(len(h), dtype=np.uint64), LENGTH - GRAM + 1) & POSITION
+        at = _smallest((h & ~POSITION) | np.arange(len(h), dtype=np.uint64), length - GRAM + 1) & POSITION
         first = np.flatnonzero(np.diff(at, prepend=POSITION))
         anchor = at[first].astype(np.int64)
         parts.append((h[anchor.astype(np.int64)].view(np.int64), first + begin,
@@ -75,7 +75,7 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(since[:n - width + 1], upto[width - 1:n])
 
 
-def _all_contexts(docs: DataFrame, kind: str) -> DataFrame:
+def _all_contexts(docs: DataFrame, kind: str, length: int) -> DataFrame:
     def make():
         import xxhash
 
@@ -83,8 +83,8 @@ def _all_contexts(docs: DataFrame, kind: str) -> DataFrame:
             found = []
             for text in batch["text"].to_pylist():
                 raw = text.encode("utf-8", "replace")
-                key, first, n, anchor = contexts(raw)
-                ends = (first + n + (LENGTH - 1)).tolist()
+                key, first, n, anchor = contexts(raw, length)
+                ends = (first + n + (length - 1)).tolist()
                 found.append((key, np.fromiter((xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(first.tolist(), ends)),
                                                np.uint64, len(key)).view(np.int64), first, n, anchor))
             if not found:
@@ -95,7 +95,7 @@ def _all_contexts(docs: DataFrame, kind: str) -> DataFrame:
                     "first": first, "n_windows": n, "anchor": anchor}
         return step
 
-    return by_batch(_marked(docs).where(F.octet_length("text") >= LENGTH), make, CONTEXT.format(kind=kind))
+    return by_batch(_marked(docs).where(F.octet_length("text") >= length), make, CONTEXT.format(kind=kind))
 
 
 def _marked(docs: DataFrame, *more: str) -> DataFrame:
@@ -103,7 +103,7 @@ def _marked(docs: DataFrame, *more: str) -> DataFrame:
     return texts(docs, *more).withColumn("mark", F.xxhash64("text"))
 
 
-def _sorted_out(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _sorted_out(rows: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """Contexts repeated as a whole, and one of each kind where an anchor has several.
 
     The latter carry ``kinds``, the number of different contexts of the anchor.
@@ -119,31 +119,31 @@ def _sorted_out(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     one = kinds.join(several, "key").select("key", "digest", "kinds", "one")
     apart = rows.join(one, ["key", "digest"]).where(F.equal_null(F.struct(*narrow), F.col("one")))
     return whole.select("doc_id", "mark", F.col("first").alias("begin"),
-                        (F.col("first") + F.col("n_windows") + (LENGTH - 1)).alias("end")), \
+                        (F.col("first") + F.col("n_windows") + (length - 1)).alias("end")), \
         apart.select("key", "digest", *names, "kinds")
 
 
-def _searched(rows: DataFrame, kind: str) -> DataFrame:
+def _searched(rows: DataFrame, kind: str, length: int) -> DataFrame:
     """Repeated stretches inside contexts, from suffix arrays over whole anchors."""
     def run(batches):
         held, size, last = [], 0, None
         for batch in batches:
             for row in zip(*(batch[c].to_pylist() for c in ("key", "doc_id", "mark", "first", "bytes"))):
                 if row[0] != last and size >= SHARD:
-                    yield _spans(held, kind_type)
+                    yield _spans(held, kind_type, length)
                     held, size = [], 0
                 held.append(row[1:])
                 size += len(row[-1]) + 1
                 last = row[0]
         if held:
-            yield _spans(held, kind_type)
+            yield _spans(held, kind_type, length)
 
     kind_type = to_arrow_type(rows.schema["doc_id"].dataType)
     ordered = rows.select("key", "doc_id", "mark", "first", "bytes").repartition("key").sortWithinPartitions("key")
     return ordered.mapInArrow(run, f"doc_id {kind}, mark bigint, begin bigint, end bigint")
 
 
-def _spans(held: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+def _spans(held: list[tuple], kind: pa.DataType, length: int) -> pa.RecordBatch:
     """Byte ranges of the given contexts that also occur elsewhere among them."""
     sizes = np.fromiter((len(h[-1]) for h in held), np.int64, len(held))
     text = np.frombuffer(b"\xff".join(h[-1] for h in held) + b"\xff", np.uint8)  # a byte that UTF-8 never has
@@ -154,18 +154,18 @@ def _spans(held: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
     both[order[:-1]] = np.maximum(both[order[:-1]], before[order[1:]])
     owner = np.repeat(np.arange(len(held)), sizes + 1)
     offset = np.arange(len(text)) - start[owner]
-    found = np.flatnonzero((both >= LENGTH) & (offset <= sizes[owner] - LENGTH))
+    found = np.flatnonzero((both >= length) & (offset <= sizes[owner] - length))
     new = np.append(True, (np.diff(found) != 1) | (np.diff(owner[found]) != 0))[:len(found)]
     heads, tails = found[new], found[np.append(new[1:], True)[:len(found)]]
     who = owner[heads]
     first = np.fromiter((h[2] for h in held), np.int64, len(held))[who]
     return pa.RecordBatch.from_arrays([
         pa.array([held[i][0] for i in who.tolist()], kind), pa.array([held[i][1] for i in who.tolist()], pa.int64()),
-        pa.array(first + offset[heads]), pa.array(first + offset[tails] + LENGTH)],
+        pa.array(first + offset[heads]), pa.array(first + offset[tails] + length)],
         names=["doc_id", "mark", "begin", "end"])
 
 
-def _narrowed(rows: DataFrame, width: int, kind: str) -> DataFrame:
+def _narrowed(rows: DataFrame, width: int, kind: str, length: int) -> DataFrame:
     """Cut contexts into ones of ``width`` windows, keyed by the bytes that all their windows share."""
     def make():
         import xxhash
@@ -177,8 +177,8 @@ def _narrowed(rows: DataFrame, width: int, kind: str) -> DataFrame:
                 for block in range((anchor - n + 1) // width, anchor // width + 1):
                     # windows that start between `block * width` and one less than the next multiple before the anchor
                     low, high = max(0, anchor - (block + 1) * width + 1), min(n - 1, anchor - block * width)
-                    core = raw[max(0, anchor - block * width):anchor - (block + 1) * width + 1 + LENGTH]
-                    own = raw[low:high + LENGTH]
+                    core = raw[max(0, anchor - block * width):anchor - (block + 1) * width + 1 + length]
+                    own = raw[low:high + length]
                     for c, v in zip(out, (xxhash.xxh3_64_intdigest(core, block), xxhash.xxh3_64_intdigest(own), who, mark,
                                           first + low, high - low + 1, anchor - low, own)):
                         out[c].append(v)
@@ -191,25 +191,25 @@ def _narrowed(rows: DataFrame, width: int, kind: str) -> DataFrame:
                     CONTEXT.format(kind=kind) + ", bytes binary")
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id``, ``mark`` and ``repeats``: the maximal byte ranges of a text that occur elsewhere.
 
     Texts without any are left out.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    whole, apart = _sorted_out(written(_all_contexts(docs, kind), "contexts"))
+    whole, apart = _sorted_out(written(_all_contexts(docs, kind, length), "contexts"), length)
     apart = written(apart.select(*[F.col(c).alias(f"c_{c}") for c in apart.columns]), "open-contexts")
     raw = F.substring(F.col("text").cast("binary"), (F.col("c_first") + 1).cast("int"),
-                      F.col("c_n_windows") + (LENGTH - 1))
+                      F.col("c_n_windows") + (length - 1))
     rows = written(_marked(docs).join(apart, F.equal_null("doc_id", "c_doc_id") & (F.col("mark") == F.col("c_mark")))
                    .select(*[F.col(c).alias(c[2:]) for c in apart.columns], raw.alias("bytes")), "open-texts")
     spans = written(whole, "whole")
     for width in (*NARROWER, 0):
-        spans = spans.union(_searched(rows.where(F.col("kinds") <= TOGETHER), kind))
+        spans = spans.union(_searched(rows.where(F.col("kinds") <= TOGETHER), kind, length))
         crowded = rows.where(F.col("kinds") > TOGETHER)
         if not width or crowded.isEmpty():
             break
-        whole, rows = _sorted_out(written(_narrowed(crowded, width, kind), "narrowed"))
+        whole, rows = _sorted_out(written(_narrowed(crowded, width, kind, length), "narrowed"), length)
         spans, rows = spans.union(whole), written(rows, "open-texts")
 
     def merged():
@@ -231,19 +231,35 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                    "repeats")
 
 
-def remove_repeats(docs: DataFrame, *more: str) -> DataFrame:
-    """Cut every byte that belongs to a 400-byte string found elsewhere, in this or another document.
+def whole_characters(ranges: Column, raw: Column) -> Column:
+    """Byte ranges of a UTF-8 text, widened to take in characters that they cut apart."""
+    # Only the first byte of a character is below 0x80 or above 0xBF.
+    inside = lambda at: F.substring(raw, (at + 1).cast("int"), 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+
+    def moved(at: Column, way: int) -> Column:
+        for _ in range(3):  # a character has four bytes at most
+            at = F.when(inside(at), at + way).otherwise(at)
+        return at
+
+    return F.transform(ranges, lambda r: F.struct(moved(r["begin"], -1).alias("begin"), moved(r["end"], 1).alias("end")))
+
+
+def remove_repeats(docs: DataFrame, *more: str, length: int = LENGTH, split_characters: bool = True) -> DataFrame:
+    """Cut every byte that belongs to a string of ``length`` bytes found elsewhere, in this or another document.
 
     Null counts as an empty text; matches never cross documents, and are
     judged on the input.  Repeated rows repeat each other.  Returns one row
     per input row: ``doc_id``, the columns named in ``more``, ``n_bytes``,
-    ``repeats`` (the byte ranges removed) and ``kept`` (the bytes left, which
-    may begin or end inside a character).
+    ``repeats`` (the byte ranges removed) and ``kept`` (the bytes left).  These
+    may begin or end inside a character, unless ``split_characters`` is false:
+    then characters at the edge of a range are removed with it.
     """
-    found = repeated_spans(docs).select(F.col("doc_id").alias("r_doc_id"), F.col("mark").alias("r_mark"), "repeats")
+    found = repeated_spans(docs, length).select(F.col("doc_id").alias("r_doc_id"), F.col("mark").alias("r_mark"), "repeats")
     rows = _marked(docs, *more).join(
         found, F.equal_null("doc_id", "r_doc_id") & (F.col("mark") == F.col("r_mark")), "left")
     raw = F.col("text").cast("binary")
+    if not split_characters:
+        rows = rows.withColumn("repeats", whole_characters(F.col("repeats"), raw))
     gaps = F.arrays_zip(F.concat(F.array(F.lit(0).cast("bigint")), F.col("repeats.end")).alias("a"),
                         F.concat(F.col("repeats.begin"), F.array(F.octet_length("text").cast("bigint"))).alias("b"))
     left = F.aggregate(gaps, F.lit(b""), lambda kept, g: F.concat(

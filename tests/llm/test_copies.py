@@ -121,3 +121,22 @@ def test_repeated_passages_match_all_windows(spark, sentence, odd_docs, no_docs,
     want = _cut([(r.doc_id, r.text) for r in odd_docs.select("doc_id", "text").collect()])
     assert sorted(map(str, map(tuple, odd.collect()))) == sorted(map(str, want))
     assert repeats.remove_repeats(no_docs).count() == 0
+
+
+def test_a_batch_can_be_run_again(spark):
+    """A job that stopped after it had added its texts keeps the same rows when it is run again."""
+    docs = spark.createDataFrame([(1, "a"), (2, "A"), (3, "b")], "doc_id bigint, text string")
+    index = _index()
+    first, again, later = (sorted(map(tuple, exact.add_batch(spark, docs, index, batch=b).collect())) for b in ("x", "x", "y"))
+    assert first == again and [r[3] for r in first] == [False, True, True]
+    assert not any(r[3] for r in later)
+
+
+def test_shorter_passages_and_whole_characters(spark, sentence):
+    """é shares its last byte with ũ and its first with è, so the passages begin and end inside characters; a real � stays."""
+    passage = sentence(60)[:150]
+    texts = [f"one � é{passage}é two", f"three ũ{passage}è four �", "neither �"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.repeats[0] if r.repeats else None for r in repeats.remove_repeats(docs).collect()} == {None}
+    cut = {r.doc_id: r.kept.decode() for r in repeats.remove_repeats(docs, length=120, split_characters=False).collect()}
+    assert cut == {0: "one �  two", 1: "three  four �", 2: "neither �"}

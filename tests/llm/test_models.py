@@ -135,3 +135,12 @@ def test_quality_on_held_out_documents(spark, data_root, odd_docs, no_docs):
         described = quality.describe(docs)
         scores = quality.score(odd_docs.transform(quality.describe), quality.train(described, labels)).collect()
         assert len(scores) == 11 and all(0 <= r.score <= 1 for r in scores)
+
+
+def test_signs_are_no_letters_and_long_texts_are_counted_in_parts(monkeypatch):
+    model = language.LanguageModel(["x"], np.ones((language.BUCKETS, 1), np.float32), np.zeros(1), 0.0)
+    assert [model.predict(t)[0] for t in ("½ ½", "①②", "12 _", "½a", "漢")] == ["und", "und", "und", "x", "x"]
+    text = "één Text mit Wörtern " * 30
+    whole = language.subword_counts(text)
+    monkeypatch.setattr(language, "STRETCH", 7)
+    assert all((a == b).all() for a, b in zip(whole, language.subword_counts(text)))
