@@ -17,6 +17,10 @@ from linkrank.llm.frames import ascii_lower, written
 from linkrank.sources.tables import read_table
 
 
+#: A passage is cut if so many bytes of it occur elsewhere: some 50 short words.
+PASSAGE_BYTES = 240
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out the documents that the quality classifier rejects."""
     described = written(quality.describe(docs), "described")
@@ -26,13 +30,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each text, letter case aside; of repeated rows, one."""
+    """Keep one document of each text, letter case aside; of repeated rows, one.  A null text counts as empty."""
+    row = lambda digest: F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), digest).alias("row_key")
     kept = exact.add_batch(spark, docs, f"text_digests_{uuid.uuid4().hex}").where("kept")
-    kept = written(kept.select(F.col("doc_id").alias("k_id"), F.col("text_sha256").alias("k_digest")), "kept")
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"),
-                       F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256).alias("digest"))
-    return (rows.join(kept, F.equal_null("id", "k_id") & (F.col("digest") == F.col("k_digest")), "left_semi")
-            .dropDuplicates(["id", "digest"]).select("doc.*"))
+    kept = written(kept.select(row(F.col("text_sha256"))), "kept")
+    rows = docs.select(F.struct("*").alias("doc"), row(F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256)))
+    # One key for the join and for repeated rows, so that the texts are shuffled once.
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("doc.*")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,13 +46,14 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that occur in several places; every document stays, with the text that is left."""
+    """Cut passages that occur in several places.
+
+    Every document stays, with the text that is left; null texts stay null.
+    """
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     packed = docs.select("doc_id", "text", F.struct(F.col("text").isNull().alias("no_text"), F.struct(*others, F.lit(0)).alias("other")).alias("rest"))
-    cut = repeats.remove_repeats(packed, "rest")
-    whole = F.col("kept").cast("string")
-    text = F.when(F.col("rest.no_text"), F.lit(None)).when(F.size("repeats") == 0, whole).otherwise(
-        F.translate(F.make_valid_utf8(whole), "�", ""))  # characters cut in half go
+    cut = repeats.remove_repeats(packed, "rest", length=PASSAGE_BYTES, split_characters=False)
+    text = F.when(~F.col("rest.no_text"), F.col("kept").cast("string"))
     cut = cut.select("doc_id", text.alias("text"), "rest")
     new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     return cut.select(*[new.get(c, F.col("rest.other")[c]).alias(c) for c in docs.columns])
