@@ -245,7 +245,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
         unfinished = _unfinished(many, labels)
         if unfinished.isEmpty():
             break
-        labels = _joined(_stray_links(unfinished.where(F.col("strays") <= STRAYS), docs, percent), labels)
+        labels = _joined(_stray_links(unfinished.where(F.col("strays") <= STRAYS), classes, docs, percent), labels)
         left = written(unfinished.where(F.col("strays") > STRAYS).select("id").distinct(), "left")
         if left.isEmpty():
             break
@@ -287,46 +287,58 @@ def _unfinished(members: DataFrame, labels: DataFrame) -> DataFrame:
     return written(named.join(open_keys, "key"), "unfinished")
 
 
-def _stray_links(rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _stray_links(rows: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links between the strays of a key and its other components, one for each that is similar.
 
     Every part of a key's documents meets all of the key's strays, so each two
-    documents of different components are compared.
+    documents of different components are compared: first by their registers,
+    which are short, and then by the full sets of those that may be similar.
     """
     margin = _margin(percent / 100)
 
-    def sketched():
-        return lambda batch: {"id": batch["id"], "set": batch["set"], "registers": [
-            registers(np.frombuffer(s.as_buffer(), np.uint64)).tobytes() for s in batch["set"]]}
-
-    def compared(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
-        stray = rows["stray"].to_numpy()
+    def candidates(rows: pa.Table, size: np.ndarray):
+        """Each stray with the documents of other components that may be similar to it."""
+        stray, sketch = rows["stray"].to_numpy(), _rows(rows["registers"])
         component = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
-        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["set"]]
-        size, sketch = np.array([len(s) for s in sets]), _rows(rows["registers"])
-        a, b = [], []
         for i in np.flatnonzero(stray):
             near = np.flatnonzero(~stray & (component != component[i]) & (
                 100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])))
             near = near[estimate(sketch[near], sketch[i]) >= margin]
             if len(near):
-                others = np.concatenate([sets[k] for k in near])
-                at = np.minimum(np.searchsorted(sets[i], others), size[i] - 1)
-                common = np.add.reduceat(sets[i][at] == others, np.cumsum(size[near]) - size[near], dtype=np.int64)
-                near = near[100 * common >= percent * (size[i] + size[near] - common)]
-                near = near[np.unique(component[near], return_index=True)[1]]
-                a += [i] * len(near)
-                b += near.tolist()
+                yield i, near, component
+
+    def likely(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        found = np.zeros(rows.num_rows, bool)
+        for i, near, _ in candidates(rows, rows["n"].to_numpy()):
+            found[i] = found[near] = True
+        return rows.filter(pa.array(found)).drop_columns("n")
+
+    def compared(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["set"]]
+        size = np.array([len(s) for s in sets])
+        a, b = [], []
+        for i, near, component in candidates(rows, size):
+            others = np.concatenate([sets[k] for k in near])
+            at = np.minimum(np.searchsorted(sets[i], others), size[i] - 1)
+            common = np.add.reduceat(sets[i][at] == others, np.cumsum(size[near]) - size[near], dtype=np.int64)
+            near = near[100 * common >= percent * (size[i] + size[near] - common)]
+            near = near[np.unique(component[near], return_index=True)[1]]
+            a += [i] * len(near)
+            b += near.tolist()
         ids = rows["id"]
         return pa.table({"a": ids.take(pa.array(a, pa.int64())), "b": ids.take(pa.array(b, pa.int64()))})
 
     kind = rows.schema["id"].dataType.simpleString()
-    sets = by_batch(_sets(docs, rows.select(F.col("id").alias("doc_id")).distinct()), sketched,
-                    f"id {kind}, set binary, registers binary")
     strays = rows.where("component != main").select(
         "key", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"), "id", "component",
         F.lit(True).alias("stray"))
     met = rows.select("key", F.pmod(F.xxhash64("id"), "parts").alias("part"), "id", "component",
                       F.lit(False).alias("stray")).union(strays)
-    return met.join(sets, "id").groupBy("key", "part").applyInArrow(compared, f"a {kind}, b {kind}").distinct()
+    near = written(met.join(classes.select("id", "n", "registers"), "id")
+                   .select("key", "part", "id", "component", "stray", "registers", "n").groupBy("key", "part")
+                   .applyInArrow(likely, f"key bigint, part bigint, id {kind}, component {kind}, stray boolean, "
+                                         "registers binary"), "near-strays")
+    sets = _sets(docs, near.select(F.col("id").alias("doc_id")).distinct())
+    return near.join(sets, "id").groupBy("key", "part").applyInArrow(compared, f"a {kind}, b {kind}").distinct()
