@@ -12,10 +12,12 @@ from pyspark.sql.types import StructType
 
 from linkrank.session import written
 
-__all__ = ["ascii_lower", "by_batch", "join_groups", "texts", "written"]
+__all__ = ["ascii_lower", "by_batch", "filter_side", "join_groups", "texts", "written"]
 
 #: Groups that are broadcast because of their many rows, at most.
 LARGE_GROUPS = 10_000
+#: Keys that are broadcast to filter a table of texts, at most; as numbers they take some 100 MB.
+FILTER_KEYS = 4_000_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -63,3 +65,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     large = F.broadcast(groups.where(F.col("size") > usual))
     rest = rows.join(large.select(key), key, "left_anti").join(groups.where(F.col("size") <= usual), key)
     return rows.join(large, key).unionByName(rest)
+
+
+def filter_side(keys: DataFrame) -> DataFrame:
+    """Stored keys to filter whole texts by: broadcast while they are few enough, so that the texts stay in place.
+
+    Beyond ``FILTER_KEYS`` both sides are shuffled.
+    """
+    return F.broadcast(keys) if keys.count() <= FILTER_KEYS else keys

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import components
-from linkrank.llm.frames import by_batch, texts, written
+from linkrank.llm.frames import by_batch, filter_side, texts, written
 
 WORDS = 5
 REGISTERS = 256
@@ -194,6 +194,7 @@ def _sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
     def hashed():
         return lambda batch: {"id": batch["doc_id"], "set": [shingles(t).tobytes() for t in batch["text"].to_pylist()]}
     kind = needed.schema["doc_id"].dataType.simpleString()
+    needed = filter_side(written(needed, "needed"))
     return written(by_batch(texts(docs).join(needed, "doc_id", "left_semi"), hashed, f"id {kind}, set binary")
                    .dropDuplicates(["id"]), "sets")
 

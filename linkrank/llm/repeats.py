@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from linkrank.llm.frames import by_batch, texts, written
+from linkrank.llm.frames import by_batch, filter_side, texts, written
 from linkrank.llm.suffix_array import common_prefixes, suffix_array
 
 LENGTH = 400
@@ -201,7 +201,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     apart = written(apart.select(*[F.col(c).alias(f"c_{c}") for c in apart.columns]), "open-contexts")
     raw = F.substring(F.col("text").cast("binary"), (F.col("c_first") + 1).cast("int"),
                       F.col("c_n_windows") + (length - 1))
-    rows = written(_marked(docs).join(apart, F.equal_null("doc_id", "c_doc_id") & (F.col("mark") == F.col("c_mark")))
+    marks = filter_side(written(apart.select(F.col("c_mark").alias("mark")).distinct(), "open-marks"))
+    rows = written(_marked(docs).join(marks, "mark", "left_semi").join(apart, F.equal_null("doc_id", "c_doc_id") & (F.col("mark") == F.col("c_mark")))
                    .select(*[F.col(c).alias(c[2:]) for c in apart.columns], raw.alias("bytes")), "open-texts")
     spans = written(whole, "whole")
     for width in (*NARROWER, 0):
@@ -255,8 +256,11 @@ def remove_repeats(docs: DataFrame, *more: str, length: int = LENGTH, split_char
     then characters at the edge of a range are removed with it.
     """
     found = repeated_spans(docs, length).select(F.col("doc_id").alias("r_doc_id"), F.col("mark").alias("r_mark"), "repeats")
-    rows = _marked(docs, *more).join(
+    # Only texts with repeats are shuffled to meet their ranges.
+    marks, rows = filter_side(written(found.select(F.col("r_mark").alias("mark")).distinct(), "marks")), _marked(docs, *more)
+    met = rows.join(marks, "mark", "left_semi").join(
         found, F.equal_null("doc_id", "r_doc_id") & (F.col("mark") == F.col("r_mark")), "left")
+    rows = met.unionByName(rows.join(marks, "mark", "left_anti"), allowMissingColumns=True)
     raw = F.col("text").cast("binary")
     if not split_characters:
         rows = rows.withColumn("repeats", whole_characters(F.col("repeats"), raw))
