@@ -34,21 +34,26 @@ def _named_lines(spark: SparkSession, path: str) -> DataFrame:
         name = F.col("source_file")
     else:
         name = F.col("_metadata.file_name")
-    return text.select(name.alias("source_file"), F.col("_metadata.file_block_start").alias("split_start"),
+    return text.select(name.alias("source_file"), F.col("_metadata.file_path").alias("path"),
+                       F.col("_metadata.file_block_start").alias("split_start"),
                        F.monotonically_increasing_id().alias("seq"), F.col("value").alias("line"))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``scan_text`` does, with ``line_no``, 1-based within each file."""
+    """Read text files as ``scan_text`` does, with ``line_no``, 1-based within each file.
+
+    Files of one name in different folders stay apart: their ``source_file`` is the whole path.
+    """
     raw = written(_named_lines(spark, path), "text-lines")
-    per_split = raw.groupBy("source_file", "split_start").agg(
+    per_split = raw.groupBy("source_file", "path", "split_start").agg(
         F.count("*").alias("n"), F.min("seq").alias("first_seq"))
-    earlier = Window.partitionBy("source_file").orderBy("split_start").rowsBetween(
-        Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    namesakes = Window.partitionBy("source_file")
+    shared = F.min("path").over(namesakes) != F.max("path").over(namesakes)
     offsets = written(per_split.select(
-        "source_file", "split_start", "first_seq",
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")), "text-splits")
-    return (raw.join(offsets, ["source_file", "split_start"])
+        F.when(shared, F.col("path")).otherwise(F.col("source_file")).alias("source_file"), "path", "split_start",
+        "first_seq", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")), "text-splits")
+    return (raw.drop("source_file").join(offsets, ["path", "split_start"])
             .select("source_file",
                     (F.col("offset") + F.col("seq") - F.col("first_seq") + 1)
                     .cast("bigint").alias("line_no"),

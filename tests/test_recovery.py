@@ -30,6 +30,16 @@ def test_text_lines_survive_other_splits(spark, scratch):
             spark.conf.unset(k)
 
 
+def test_files_of_one_name_stay_apart(spark, scratch):
+    for year in (1, 2):
+        os.makedirs(f"{scratch}/y={year}")
+        with open(f"{scratch}/y={year}/a.txt", "w") as f:
+            f.write(f"first {year}\nlast {year}\n")
+    got = {(r.source_file, r.line_no, r.line) for r in read_text_lines(spark, scratch).collect()}
+    assert len({name for name, *_ in got}) == 2
+    assert {(n, line) for _, n, line in got} == {(1, "first 1"), (2, "last 1"), (1, "first 2"), (2, "last 2")}
+
+
 class Stopped(Exception):
     """Stands for a job that dies between two writes."""
 
