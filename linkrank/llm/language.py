@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.frames import by_batch, texts
+from linkrank.llm.frames import by_batch, filter_side, texts, written
 
 BUCKETS = 1 << 14
 #: Bytes of a text whose subwords are counted at once.
@@ -70,7 +70,7 @@ def train(labelled: DataFrame, most: int = 3_000, width: int = 16, steps: int =
     ``most`` bags of at most 16,384 buckets reach the driver.
     """
     rows = labelled.where("lang is not null and text is not null")
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("rows_of_lang"))
+    sizes = filter_side(written(rows.groupBy("lang").agg(F.count("*").alias("rows_of_lang")), "languages"))
     total = sizes.agg(F.sum("rows_of_lang")).first()[0] or 1
     share = F.greatest(F.lit(most / total), LEAST_ROWS / F.col("rows_of_lang"))
     rows = rows.select("doc_id", "text", "lang").join(sizes, "lang").where(
