@@ -2,7 +2,8 @@
 
 Distinct vectors are dealt at random into shards of bounded size.  Each shard
 builds a directed graph: a greedy search proposes neighbours for a new vector,
-and a relaxed distance rule keeps those that lie in different directions.
+and a relaxed distance rule keeps those that lie in different directions.  A
+second pass improves the links of the first ones, which had few to choose from.
 Queries run a beam search in every shard; the found vectors are scored again
 in double precision on the original numbers.
 
@@ -103,8 +104,32 @@ def build_graph(points: np.ndarray) -> tuple[np.ndarray, int]:
             ids, _ = _search(points, graph, points[part], entry, BUILD_BEAM)
             graph[part] = _pruned(points, part, np.concatenate([ids, graph[part]], axis=1) if again else ids)
             _link_back(points, graph, part)
-        at = 0 if n <= 5_000 else n  # small shards are cheap to refine once more
-    return graph, entry
+        at = 0
+    return _all_reached(points, graph, entry), entry
+
+
+def _all_reached(points: np.ndarray, graph: np.ndarray, entry: int) -> np.ndarray:
+    """The graph with one more link per node, used where needed so that paths lead from the entry to every node.
+
+    Each node that is taken in brings an unused link of its own, so they never run out.
+    """
+    graph = np.column_stack([graph, np.full(len(graph), -1)])
+    reached = np.zeros(len(graph), bool)
+    reached[-1] = True  # stands for "no neighbour"
+
+    def follow(new: np.ndarray) -> None:
+        while len(new):
+            reached[new] = True
+            new = np.unique(graph[new])
+            new = new[~reached[new]]
+
+    follow(np.array([entry]))
+    for node in np.flatnonzero(~reached):
+        if not reached[node]:
+            free = np.flatnonzero(reached[:-1] & (graph[:-1, -1] < 0))
+            graph[free[((points[free] - points[node]) ** 2).sum(axis=1).argmin()], -1] = node
+            follow(np.array([node]))
+    return graph
 
 
 def _link_back(points: np.ndarray, graph: np.ndarray, part: np.ndarray) -> None:
@@ -115,7 +140,7 @@ def _link_back(points: np.ndarray, graph: np.ndarray, part: np.ndarray) -> None:
     source, to = source[order], to[order]
     nodes, first, counts = np.unique(to, return_index=True, return_counts=True)
     rank = np.arange(len(to)) - np.repeat(first, counts)
-    room = min(int(counts.max(initial=0)), 2 * DEGREE)  # the graph may miss an edge, never a node
+    room = min(int(counts.max(initial=0)), 2 * DEGREE)  # nodes that lose all links to them get one in the end
     added = np.full((len(nodes), room), -1)
     ok = rank < room
     added[np.repeat(np.arange(len(nodes)), counts)[ok], rank[ok]] = source[ok]
@@ -170,7 +195,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         rows = rows.sort_values("position")
         exact = np.stack(rows["embedding"])
         points, ids = _level(exact), rows["ids"].tolist()
-        graph = np.vstack([np.stack(rows["linked"]), np.full((1, DEGREE), -1)])
+        graph = np.stack(rows["linked"])
+        graph = np.vstack([graph, np.full((1, graph.shape[1]), -1)])
         out = []
         for at in range(0, len(goals), TOGETHER):
             part = goals.iloc[at:at + TOGETHER]

@@ -114,6 +114,31 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(vectors.where("vec_id < 3"), vectors.where("vec_id = 0"), 10).count() == 2
 
 
+def test_a_full_shard_is_searched_well():
+    """Clustered vectors of one full shard: nine in ten of the true neighbours are found, and paths lead to every node."""
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(200, 32))
+    points = neighbours._level(centres[rng.integers(200, size=neighbours.SHARD)] + 0.4 * rng.normal(size=(neighbours.SHARD, 32)))
+    graph, entry = neighbours.build_graph(points)
+    goals = points[::400].copy()
+    goals[:, -1] = 0
+    found, _ = neighbours._search(points, graph, goals, entry, neighbours.SEARCH_BEAM)
+    true = np.argsort(((goals[:, None] - points) ** 2).sum(axis=2), axis=1)[:, :20]
+    assert np.mean([len(set(f) & set(t)) / 20 for f, t in zip(found.tolist(), true.tolist())]) >= 0.9
+    reached, new = {entry}, {entry}
+    while new:
+        new = {x for x in graph[list(new)].ravel().tolist() if x >= 0} - reached
+        reached |= new
+    assert len(reached) == len(points)
+
+
+def test_nodes_that_nothing_links_to_are_linked():
+    points = np.arange(12, dtype=np.float32)[:, None]
+    lost = np.full((13, 2), -1)
+    graph = neighbours._all_reached(points, lost, 4)
+    assert sorted(x for x in graph.ravel().tolist() if x >= 0) == [i for i in range(12) if i != 4]
+
+
 def test_languages_on_held_out_documents(spark, data_root, odd_docs, no_docs):
     folder = os.path.join(data_root, "sf0.01")
     got = queries.document_languages(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
