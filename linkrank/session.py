@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,3 +72,23 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
     return [status.getPath().getParent().toString() for status in found or []]
+
+
+def rename_part_files(spark: SparkSession, path: str, partition: str) -> None:
+    """Name the only data file of every ``<path>/<partition>=<value>/`` folder after that value.
+
+    A name with a slash or colon, which Hadoop takes in no file name, stays escaped as in the folder's name.  Files that
+    have been renamed are left alone, so a stopped call can be repeated.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in files.globStatus(hadoop.Path(root, f"{partition}=*/part-*")) or []:
+        part = status.getPath()
+        escaped = part.getParent().getName().split("=", 1)[1]
+        name = unquote(escaped)
+        name = escaped if set(name) & set("/:") else name
+        if name.startswith(("_", ".")):
+            raise ValueError(f"Spark would not read a text file named {name!r}")
+        if part.getName() != name and not files.rename(part, hadoop.Path(part.getParent(), name)):
+            raise OSError(f"cannot rename {part.toString()} to {name!r}")

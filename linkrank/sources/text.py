@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.session import written
+from linkrank.session import rename_part_files, written
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
@@ -62,12 +62,14 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_files_by_name(df: DataFrame, path: str, name_col: str = "source_file",
                         order_col: str = "line_no", line_col: str = "line") -> None:
-    """Write each group of lines as text under ``path/<name_col>=<value>/``.
+    """Write each group of lines as one text file, ``path/<name_col>=<value>/<value>``.
 
     Lines are written in ``order_col`` order within each group; the groups
-    are spread over tasks by name and ordered within each task.
+    are spread over tasks by name and ordered within each task.  Names may not
+    start with ``_`` or ``.``, which Spark takes for hidden files.
     """
     (df.repartition(name_col)
        .sortWithinPartitions(name_col, order_col)
        .select(name_col, F.col(line_col).alias("value"))
-       .write.mode("errorifexists").partitionBy(name_col).text(path))
+       .write.option("maxRecordsPerFile", 0).mode("errorifexists").partitionBy(name_col).text(path))
+    rename_part_files(df.sparkSession, path, name_col)

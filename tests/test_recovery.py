@@ -9,7 +9,7 @@ import sys
 import pytest
 
 from linkrank.plans import upsert
-from linkrank.sources.text import read_text_lines, scan_text
+from linkrank.sources.text import read_text_lines, scan_text, write_files_by_name
 from linkrank.streaming import jobs as streams
 
 
@@ -40,6 +40,20 @@ def test_files_of_one_name_stay_apart(spark, scratch):
     assert {(n, line) for _, n, line in got} == {(1, "first 1"), (2, "last 1"), (1, "first 2"), (2, "last 2")}
 
 
+def test_text_files_are_named_after_their_source(spark, scratch):
+    rows = [(name, i, f"{name} {i}") for name in ("a.txt", "b c: 1.txt", "007") for i in range(3)]
+    path = f"{scratch}/texts"
+    write_files_by_name(spark.createDataFrame(rows, "source_file string, line_no bigint, line string"), path)
+    files = {f: os.path.join(d, f) for d, _, names in os.walk(path) for f in names if not f.startswith((".", "_"))}
+    assert set(files) == {"a.txt", "b c%3A 1.txt", "007"}
+    with open(files["a.txt"]) as f:
+        assert f.read() == "a.txt 0\na.txt 1\na.txt 2\n"
+    assert {tuple(r) for r in read_text_lines(spark, path).collect()} == {(n, i + 1, line) for n, i, line in rows}
+    hidden = spark.createDataFrame([("_x", 1, "y")], "source_file string, line_no bigint, line string")
+    with pytest.raises(ValueError, match="_x"):
+        write_files_by_name(hidden, f"{scratch}/hidden")
+
+
 class Stopped(Exception):
     """Stands for a job that dies between two writes."""
 
@@ -99,7 +113,7 @@ def test_rank_refresh_goes_on_after_a_stop_before_the_log(spark, scratch, monkey
         streams.rank_refresh_stream(*args, iterations=1)
     monkeypatch.setattr(upsert, "log_batches", log)
     streams.rank_refresh_stream(*args, iterations=1)
-    assert {r.title for r in streams.latest_ranks(spark, args[2], args[3]).collect()} == {"A", "B"}
+    assert {r.title for r in streams.latest_ranks(spark, args[3]).collect()} == {"A", "B"}
 
 
 def test_programs_run_without_a_checkpoint_setting(scratch):
