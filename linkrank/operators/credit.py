@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.links import exact_links
-from linkrank.operators.feed import before_cutoff, snapshot_candidates
-from linkrank.operators.graph import edge_list, history_bucket
+from linkrank.operators.feed import before_cutoff
+from linkrank.operators.graph import counted_revisions, edge_list
 from linkrank.operators.sequence import with_neighbours
 
 
@@ -23,10 +23,8 @@ def link_starts(revisions: DataFrame, cutoff_ms: int) -> DataFrame:
     Of a page's revisions at one time, the one with the greatest ``rev_id``,
     then links, then editor counts.
     """
-    revs = (before_cutoff(snapshot_candidates(revisions), cutoff_ms).groupBy("title", "ts_ms")
-            .agg(F.max(F.struct("rev_id", "links", "editor")).alias("r"))
-            .select("title", "ts_ms", "r.editor", exact_links("r.links", "title").alias("link_set")))
-    revs = with_neighbours(revs, "title", ["ts_ms"], ["link_set"], history_bucket(), nxt=False)
+    revs = with_neighbours(counted_revisions(before_cutoff(revisions, cutoff_ms), "editor"), "title", ["ts_ms"],
+                           ["link_set"], nxt=False)
     before = F.coalesce("prev.link_set", F.array().cast("array<string>"))
     return revs.select(F.col("title").alias("src"), F.explode(F.array_except("link_set", before)).alias("dst"), "ts_ms",
                        "editor")

@@ -1,11 +1,11 @@
 """Previous and next rows within a key's ordered history, without hot tasks.
 
 A window partitioned by page alone would hand a page with a third of all
-revisions to one task.  Rows are instead windowed by ``(key, bucket)``,
-where the bucket is a slice of the ordering (for edit times, an hour).
-Only the first and last row of each bucket can have a neighbour in another
-bucket; those few rows get a second window per key, ordered across
-buckets, and are put back with the interior rows by a union.
+revisions to one task.  The histories of busy keys are therefore cut into
+slices of the ordering (for edit times, a week), and rows are windowed by
+``(key, slice)``.  Only the first and last row of a busy key's slice can have a
+neighbour in another one; those few rows get a second window per key, ordered
+across slices.  All other keys have one slice, so their rows move once.
 """
 
 from __future__ import annotations
@@ -16,31 +16,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Rows from which a key's history is cut into slices.
+BUSY_ROWS = 10_000
+
+
+def with_slices(df: DataFrame, key: str, bucket: Column, counted: DataFrame | None = None) -> DataFrame:
+    """Add ``slice``: the ``bucket`` of rows whose key has more than ``BUSY_ROWS`` rows, NULL for all others.
+
+    ``counted`` gives the rows to count, if that is cheaper than counting ``df``.
+    """
+    busy = (df if counted is None else counted).groupBy(key).count().where(F.col("count") > BUSY_ROWS)
+    return (df.join(F.broadcast(busy.select(key, F.lit(True).alias("_busy"))), key, "left")
+            .withColumn("slice", F.when(F.col("_busy"), bucket)).drop("_busy"))
+
+
 def with_neighbours(df: DataFrame, key: str, order_cols: Sequence[str],
-                    payload_cols: Sequence[str], bucket: Column,
-                    prev: bool = True, nxt: bool = True) -> DataFrame:
+                    payload_cols: Sequence[str], prev: bool = True, nxt: bool = True) -> DataFrame:
     """Add ``prev`` and/or ``next``: structs of ``order_cols + payload_cols``.
 
-    ``bucket`` must be non-decreasing in the ordering within a key.  The
-    result does not depend on the bucket width.
+    ``df`` has the ``slice`` of ``with_slices``, which must be non-decreasing in
+    the ordering within a key.  The result does not depend on the slices.
     """
-    fields = [*order_cols, *payload_cols]
-    row = F.struct(*[F.col(c) for c in fields])
-    b = df.withColumn("_bucket", bucket)
-    w = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
-    b = (b.withColumn("_prev_in", F.lag(row).over(w))
-          .withColumn("_next_in", F.lead(row).over(w)))
-    at_edge = F.col("_prev_in").isNull() | F.col("_next_in").isNull()
-    across = Window.partitionBy(key).orderBy("_bucket", *order_cols)
-    edge = (b.where(at_edge)
-             .withColumn("prev", F.coalesce("_prev_in", F.lag(row).over(across)))
-             .withColumn("next", F.coalesce("_next_in", F.lead(row).over(across))))
-    interior = (b.where(~at_edge)
-                .withColumn("prev", F.col("_prev_in"))
-                .withColumn("next", F.col("_next_in")))
-    out = interior.unionByName(edge).drop("_bucket", "_prev_in", "_next_in")
-    if not prev:
-        out = out.drop("prev")
-    if not nxt:
-        out = out.drop("next")
-    return out
+    row = F.struct(*order_cols, *payload_cols)
+    within = Window.partitionBy(key, "slice").orderBy(*order_cols)
+    across = Window.partitionBy(key).orderBy(*order_cols)
+    sides = {name: side for name, side, wanted in (("prev", F.lag, prev), ("next", F.lead, nxt)) if wanted}
+    near = df.select("*", *[side(row).over(within).alias(name) for name, side in sides.items()],
+                     (F.lag(F.lit(1)).over(within).isNull() | F.lead(F.lit(1)).over(within).isNull()).alias("_edge"))
+    cut = F.col("slice").isNotNull() & F.col("_edge")
+    edge = near.where(cut).select(*df.columns, *[F.coalesce(name, side(row).over(across)).alias(name)
+                                                 for name, side in sides.items()])
+    return near.where(~cut).drop("_edge").unionByName(edge).drop("slice")

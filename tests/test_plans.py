@@ -39,6 +39,12 @@ def test_feed_is_scanned_once_for_each_aggregate(spark, data_root, name, most):
     assert 1 <= text.count("FileScan parquet") <= most, text
 
 
+def test_link_intervals_shuffle_each_history_once(spark, data_root):
+    text = plan_text(catalog.link_intervals(spark, os.path.join(data_root, "sf0.001")))
+    # Two readers (short and long runs), each with busy pages, their counts and slice edges, and the long runs' pairs.
+    assert text.count("Exchange hashpartitioning(") <= 11, text
+
+
 def _outer_lines(text: str) -> list[str]:
     """Plan lines outside cached sub-plans."""
     out, cached_at = [], None

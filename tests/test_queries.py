@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.operators import graph, ranking, words
+from linkrank.operators import graph, ranking, sequence, words
 from linkrank.plans import catalog, upsert
 from linkrank.plans.requests import requested_ranks
 from linkrank.sources import rank_state
@@ -57,6 +59,29 @@ def test_link_intervals_give_each_cutoff(spark, data_root, folder):
         assert got == want
 
 
+@pytest.mark.parametrize("busy_rows", [3, 10_000])
+def test_link_intervals_of_busy_pages(spark, monkeypatch, busy_rows):
+    monkeypatch.setattr(sequence, "BUSY_ROWS", busy_rows)
+    week, rng = graph.HISTORY_BUCKET_MS, random.Random(5)
+    rows = [(i, title, rng.choice([1, 2, 3, 9]) * week + rng.randrange(4), rng.sample("abcdP", rng.randrange(5)))
+            for title, n in (("P", 25), ("Q", 3)) for i in range(n)]
+    want = []
+    for title in "PQ":
+        last = {ts: links for _, t, ts, links in sorted(rows, key=lambda r: (r[2], r[0])) if t == title}
+        times = [*sorted(last), None]
+        for dst in set("abcdP") - {title}:
+            start = None
+            for ts in times:
+                linked = ts is not None and dst in last[ts]
+                if linked and start is None:
+                    start = ts
+                elif start is not None and not linked:
+                    want.append((title, dst, start, ts))
+                    start = None
+    revs = spark.createDataFrame(rows, "rev_id bigint, title string, ts_ms bigint, links array<string>")
+    assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in graph.link_intervals(revs).collect())
+
+
 def test_stats_match_parts(spark, sf001):
     s = catalog.graph_stats_as_of(spark, sf001).first()
     assert s.n_pages == catalog.latest_revision_as_of(spark, sf001).count()
