@@ -167,6 +167,15 @@ def test_until_converged_is_a_fixed_point(golden):
         assert abs(nxt[r.title] - r.rank) <= 1e-6
 
 
+def test_a_step_knows_how_far_its_ranks_moved(spark, monkeypatch):
+    kept, keep = [], ranking.keep
+    monkeypatch.setattr(ranking, "keep", lambda ranks: kept.append(keep(ranks)) or kept[-1])
+    pages = spark.createDataFrame([("a", ["b"]), ("b", ["c"])], "title string, links array<string>")
+    assert {r.iterations for r in ranking.pagerank_until_converged(pages).collect()} == {len(kept)}
+    moved = [max(r.moved for r in ranks.collect()) for ranks in kept]
+    assert moved[-1] <= 1e-6 < min(moved[:-1])
+
+
 def test_every_rank_at_least_teleport(spark, sf001):
     from linkrank.plans import catalog
 
