@@ -42,6 +42,16 @@ def test_a_page_with_thousands_of_links(spark):
     assert sorted(got["t1499"])[:2] == [(1, "t1498", 2), (2, "t0000", 1)] and len(got["t1499"]) == 10
 
 
+@pytest.mark.parametrize("held, at_once", [(20, 7), (10_000, 100), (10_000, 10_000)])
+def test_related_pages_counted_in_parts(spark, lists, held, at_once):
+    """Small limits spread one target's partners over tasks, and its lists over several rounds of counting."""
+    n = Counter(pair for links in lists.values() for pair in permutations(links, 2))
+    want = {(a, i + 1, b, n[a, b]) for a in {a for a, _ in n}
+            for i, b in enumerate(sorted((b for x, b in n if x == a), key=lambda b: (-n[a, b], b))[:10])}
+    got = related.related_pages(spark.createDataFrame(list(lists.items()), GRAPH), held=held, at_once=at_once).collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
 def test_clicks_along_a_long_chain(spark):
     chain = [(f"c{i}", [f"c{i + 1}", "c0", f"c{i // 2}"]) for i in range(45)] + [("island", ["c3"]), ("c7x", [])]
     got = {r.title: r.clicks for r in traversal.click_distances(spark.createDataFrame(chain, GRAPH), "c0").collect()}
