@@ -200,3 +200,19 @@ def test_every_rank_at_least_teleport(spark, sf001):
 def test_rejects_zero_iterations(golden):
     with pytest.raises(ValueError):
         ranking.pagerank(graph.graph_as_of(golden, CUTOFF), 0)
+
+
+def test_links_leave_with_their_runs(spark, monkeypatch):
+    """Two of three runs end after a step: later steps read the links of the third only, from stored files."""
+    read, block_step = [], ranking.block_step
+
+    def observed(links, *args):
+        plan = links._jdf.queryExecution().analyzed().toString()
+        read.append((sorted(r.run for r in links.select("run").distinct().collect()), "FlatMapGroupsInArrow" in plan))
+        return block_step(links, *args)
+
+    monkeypatch.setattr(ranking, "block_step", observed)
+    pages = spark.createDataFrame([(r, "a", ["b"]) for r in range(3)], "run int, title string, links array<string>")
+    got = {(r.run, r.title): r.rank for r in ranking.pagerank_runs(pages, {0: 1, 1: 1, 2: 3}).collect()}
+    assert got == pytest.approx({(0, "a"): 0.15, (0, "b"): 1.0, (1, "a"): 0.15, (1, "b"): 1.0, (2, "a"): 0.15, (2, "b"): 0.2775})
+    assert read == [([0, 1, 2], False), ([2], False), ([2], False)]
